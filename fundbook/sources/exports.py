@@ -35,9 +35,6 @@ _WRITE_OPTIONS = {
     "emptyValue": "",
     "lineSep": "\n",
 }
-# A value that never occurs in exported text, so that empty fields read
-# back as '' rather than NULL.
-_NO_NULL = "\u0000<null>\u0000"
 _READ_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -45,7 +42,6 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": _NO_NULL,
     "mode": "FAILFAST",
 }
 
@@ -87,8 +83,10 @@ def read_ordered_csv(spark: SparkSession, path: str, columns: Sequence[str], pos
     reader = spark.read.schema(schema)
     for key, value in _READ_OPTIONS.items():
         reader = reader.option(key, value)
+    # Every exported field is text and NULL was written as an empty field,
+    # so empty fields read back as ''.
     raw = reader.csv(path).select(
-        *columns,
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
         F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int").alias("_part_no"),
         F.monotonically_increasing_id().alias("_in_file"),
     )
