@@ -356,7 +356,7 @@ def approx_distinct_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFram
     with map-side combining, then unioned per seller.  Small counts are
     exact (the sketch keeps a list of hashes until it fills up).
     """
-    buyer = F.lower(F.trim(F.col("email")))
+    buyer = F.lower(strip_chars("email", FORM_TRIM_CHARS))
     active = active_orders(orders).select("scout_name", F.when(buyer != "", buyer).alias("_buyer"))
     exact = active.groupBy("scout_name").agg(F.hll_sketch_agg("_buyer", lg_config_k).alias("_sk"))
     return _seller_spelling_groups(exact).agg(

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundbook.sources.storage import ensure_checkpoint_dir
+
 # Upper bound on rows for a side that may be broadcast to every executor.
 # The catalog and the roster stay far below it; a side above it is joined
 # by shuffle instead, and adaptive execution may still broadcast it once
@@ -36,20 +38,22 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
 
     A plain ``row_number()`` over an unpartitioned window moves every row
     into a single task.  Instead the rows are range-partitioned and sorted
-    across all tasks; each task numbers its own rows; a tiny per-partition
-    count (one row per partition) gives each partition its offset, which is
-    broadcast back.  The range shuffle is reused by both branches, so the
-    data is sorted once, and its partition count is fixed so that adaptive
-    execution cannot regroup partitions differently in the two branches.
+    across all tasks, and each task numbers its own rows.  That result is
+    checkpointed to the shared folder, so the per-partition counts and the
+    numbered rows come from one stored copy (the optimizer would otherwise
+    plan the counting branch differently, with its own range sample).  The
+    counts -- one row per partition -- give each partition its offset,
+    which is broadcast back.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-    )
+    ).checkpoint()
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -88,8 +92,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str | Column], by: str) -> DataF
 
 
 def positions_small(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """1-based positions for a result already bounded to a few rows
-    (for example after a top-k limit)."""
+    """1-based positions for a result bounded by design to a few thousand
+    rows (a top-k result, the catalog, the roster), where one task numbering
+    all of it is cheaper than a distributed sort."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
