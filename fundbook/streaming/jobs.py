@@ -25,11 +25,11 @@ import datetime as _dt
 import os
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from fundbook.functions.collation import is_active_status, name_key, shown_spelling
 from fundbook.functions.money import sum_money, sum_units
@@ -87,8 +87,17 @@ def _emits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------ cart state
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 CART_EMIT_SCHEMA = "cart_id bigint, version bigint, product_id bigint, quantity bigint"
-CART_STATE_SCHEMA = "last_seq bigint, products array<bigint>, quantities array<bigint>"
+CART_STATE_TYPE = T.StructType(
+    [
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("products", T.ArrayType(T.LongType())),
+        T.StructField("quantities", T.ArrayType(T.LongType())),
+    ]
+)
 
 
 def _apply_event(lines: dict[int, int], action: str, product_id, quantity) -> None:
@@ -97,10 +106,10 @@ def _apply_event(lines: dict[int, int], action: str, product_id, quantity) -> No
     if action == "clear":
         lines.clear()
         return
-    if product_id is None or pd.isna(product_id):
+    if product_id is None:
         return
     pid = int(product_id)
-    q = 0 if quantity is None or pd.isna(quantity) else int(quantity)
+    q = 0 if quantity is None else int(quantity)
     in_range = 1 <= q <= MAX_LINE_QTY
     if action == "add":
         lines[pid] = lines.get(pid, 0) + q
@@ -126,57 +135,60 @@ def _apply_event(lines: dict[int, int], action: str, product_id, quantity) -> No
         lines.pop(pid, None)
 
 
-def _cart_fold(timeout_ms: int | None):
-    """The per-cart fold; with ``timeout_ms`` idle carts expire."""
+class CartFold(StatefulProcessor):
+    """Per-cart state: the last applied seq and the cart's lines.
 
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        yield from _fold_cart(key, batches, state, timeout_ms)
+    New events of a cart are applied in seq order; an event at or below the
+    last applied seq is a redelivery and is skipped.  When the contents
+    change, the whole cart is emitted (one row per line, or one row without
+    a product when it became empty).  With an idle timeout, a processing-time
+    timer per cart drops a cart that saw no events for that long and emits
+    it as empty.
+    """
 
-    return fold
+    def __init__(self, timeout_ms: int | None = None):
+        self.timeout_ms = timeout_ms
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.cart = handle.getValueState("cart", CART_STATE_TYPE)
 
-def _fold_cart(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int | None
-) -> Iterator[pd.DataFrame]:
-    """Fold one cart's new events into its state and emit the whole cart
-    (one row per line, or one row without a product when empty) if it
-    changed.  Events at or below the last applied seq are redeliveries."""
-    cart_id = int(key[0])
-    if state.hasTimedOut:
-        last_seq = state.get[0] if state.exists else None
-        state.remove()
-        yield pd.DataFrame({"cart_id": [cart_id], "version": [last_seq], "product_id": [None], "quantity": [None]})
-        return
-    if state.exists:
-        last_seq, products, quantities = state.get
-        lines = dict(zip([int(p) for p in products], [int(q) for q in quantities]))
-    else:
-        last_seq, lines = None, {}
-    before = dict(lines)
-    events = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    for seq, action, product_id, quantity in events[["seq", "action", "product_id", "quantity"]].itertuples(
-        index=False, name=None
-    ):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        last_seq = int(seq)
-        _apply_event(lines, action, product_id, quantity)
-    state.update((last_seq, list(lines.keys()), list(lines.values())))
-    if timeout_ms:
-        state.setTimeoutDuration(timeout_ms)
-    if lines == before:
-        return
-    if lines:
-        yield pd.DataFrame(
-            {
-                "cart_id": [cart_id] * len(lines),
-                "version": [last_seq] * len(lines),
-                "product_id": list(lines.keys()),
-                "quantity": list(lines.values()),
-            }
-        )
-    else:
-        yield pd.DataFrame({"cart_id": [cart_id], "version": [last_seq], "product_id": [None], "quantity": [None]})
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        cart_id = int(key[0])
+        if self.cart.exists():
+            last_seq, products, quantities = self.cart.get()
+            lines = dict(zip(products, quantities))
+        else:
+            last_seq, lines = None, {}
+        before = dict(lines)
+        for row in sorted(rows, key=lambda r: r.seq):
+            if last_seq is not None and row.seq <= last_seq:
+                continue
+            last_seq = row.seq
+            _apply_event(lines, row.action, row.product_id, row.quantity)
+        self.cart.update((last_seq, list(lines.keys()), list(lines.values())))
+        if self.timeout_ms:
+            for timer in self.handle.listTimers():
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.timeout_ms)
+        if lines != before:
+            yield from _cart_rows(cart_id, last_seq, lines)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        cart_id = int(key[0])
+        last_seq = self.cart.get()[0] if self.cart.exists() else None
+        self.cart.clear()
+        yield from _cart_rows(cart_id, last_seq, {})
+
+    def close(self) -> None:
+        pass
+
+
+def _cart_rows(cart_id: int, version, lines: dict[int, int]) -> Iterator[Row]:
+    if not lines:
+        yield Row(cart_id=cart_id, version=version, product_id=None, quantity=None)
+    for product_id, quantity in lines.items():
+        yield Row(cart_id=cart_id, version=version, product_id=product_id, quantity=quantity)
 
 
 def start_cart_state_stream(
@@ -184,17 +196,28 @@ def start_cart_state_stream(
 ) -> StreamingQuery:
     """Start the live cart fold over a stream of cart events.
 
-    State is kept per cart.  With ``idle_timeout`` a cart with no events for
-    that long (processing time) is dropped and emitted as empty; by default
-    carts never expire, as in the shop.
+    State is kept per cart (``transformWithState``).  With ``idle_timeout`` a
+    cart with no events for that long (processing time) is dropped and
+    emitted as empty; by default carts never expire, as in the shop.
     """
-    ship_package(events.sparkSession)
-    fold = _cart_fold(int(idle_timeout.total_seconds() * 1000) if idle_timeout else None)
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout else GroupStateTimeout.NoTimeout
-    folded = events.select("cart_id", "seq", "action", "product_id", "quantity").groupBy("cart_id").applyInPandasWithState(
-        fold, CART_EMIT_SCHEMA, CART_STATE_SCHEMA, "update", timeout
+    spark = events.sparkSession
+    ship_package(spark)
+    timeout_ms = int(idle_timeout.total_seconds() * 1000) if idle_timeout else None
+    folded = events.select("cart_id", "seq", "action", "product_id", "quantity").groupBy("cart_id").transformWithState(
+        CartFold(timeout_ms), CART_EMIT_SCHEMA, "Update", "ProcessingTime" if timeout_ms else "None"
     )
-    return _start(folded, folder, "cart_state", "update", available_now)
+    # Keyed state of this kind lives in the RocksDB state store.  A query
+    # takes its settings when it starts, so the session's own setting is
+    # put back right after.
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        return _start(folded, folder, "cart_state", "update", available_now)
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
 
 
 def read_cart_state(spark: SparkSession, folder: str) -> DataFrame:
