@@ -1,16 +1,9 @@
-"""Session helpers: a session configured for the shop's jobs, and shipping
-this package to the Python workers that run its few Python functions."""
+"""A Spark session configured for the shop's jobs."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
-
 from pyspark.sql import SparkSession
 
-_SHIPPED_CONF = "spark.fundbook.shippedPackage"
-
 # Settings every job relies on: adaptive execution (partition coalescing,
 # skew-join splitting, runtime broadcast), UTC session time, no web UI.
 DEFAULT_CONF = {
@@ -36,25 +29,3 @@ def build_session(app_name: str = "fundbook", master: str | None = None, conf: d
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``fundbook`` importable on the Python workers.
-
-    Jobs that run Python on executors (the streaming cart fold) pickle
-    functions of this package by reference.  Unless the package was
-    already submitted with ``--py-files``, it is zipped once per session
-    and added with ``SparkContext.addPyFile``.
-    """
-    if spark.conf.get(_SHIPPED_CONF, None):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="fundbook-pkg-"), "fundbook.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_CONF, archive)
