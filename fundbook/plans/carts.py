@@ -107,3 +107,53 @@ SELECT cart_id, seq, name, email, address, scout_name, payment, comments
 FROM (SELECT *, row_number() OVER (PARTITION BY cart_id ORDER BY seq DESC) AS r FROM checkouts)
 WHERE r = 1
 """
+
+_PRICED_LINES_SQL = "WITH lines AS (" + CART_STATE_SQL + ")"
+
+# Reference SQL (DuckDB) for per-cart totals.
+CART_TOTALS_SQL = _PRICED_LINES_SQL + """
+SELECT l.cart_id, CAST(sum(l.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(coalesce(sum(coalesce(p.price, 0) * l.quantity), 0) AS DECIMAL(20,2)) AS grand_total
+FROM lines l LEFT JOIN products p ON p.id = l.product_id
+GROUP BY l.cart_id
+"""
+
+# Reference SQL (DuckDB) for priced cart lines.
+PRICED_CART_LINES_SQL = _PRICED_LINES_SQL + """
+SELECT l.cart_id, l.product_id, p.name, p.price, l.quantity, CAST(p.price * l.quantity AS DECIMAL(20,2)) AS subtotal
+FROM lines l JOIN products p ON p.id = l.product_id
+"""
+
+# Reference SQL (DuckDB) for cleaned checkout text.
+NORMALIZE_ENTRIES_SQL = """
+SELECT cart_id, seq,
+""" + ",\n".join(
+    f"  coalesce(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)), '') AS {c}"
+    for c in ["name", "email", "address", "scout_name", "payment", "comments"]
+) + """
+FROM checkouts
+"""
+
+# Reference SQL (DuckDB) for checkout validation.
+VALIDATE_CHECKOUTS_SQL = """
+WITH t AS (
+  SELECT cart_id, seq,
+""" + ",\n".join(
+    f"    trim({c}, ' ' || chr(9) || chr(10) || chr(13)) AS {c}"
+    for c in ["name", "email", "address", "scout_name", "payment", "comments"]
+) + """
+  FROM checkouts
+), r AS (
+  SELECT cart_id, seq, list_sort(list_filter([
+    CASE WHEN coalesce(name, '') = '' THEN 'missing_name' END,
+    CASE WHEN coalesce(address, '') = '' THEN 'missing_address' END,
+    CASE WHEN coalesce(scout_name, '') = '' THEN 'missing_seller' END,
+    CASE WHEN email IS NULL OR NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+') THEN 'bad_email' END,
+    CASE WHEN payment IS NULL OR payment NOT IN ('Venmo', 'Cash') THEN 'bad_payment' END,
+    CASE WHEN length(name) > 255 OR length(email) > 255 OR length(address) > 255 OR length(scout_name) > 255
+           OR length(comments) > 255 OR length(payment) > 50 THEN 'too_long' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM t
+)
+SELECT cart_id, seq, len(reasons) = 0 AS valid, reasons FROM r
+"""

@@ -127,3 +127,64 @@ FROM shop_orders
 SELLER_KEYS_SQL = """
 SELECT DISTINCT scout_name, md5(scout_name) AS seller_key FROM shop_orders WHERE scout_name IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB) for lines whose display name matches no catalog name.
+UNMATCHED_ORDER_LINES_SQL = """
+WITH lines AS (
+  SELECT i.product_name, coalesce(i.quantity, 0) AS q, coalesce(i.subtotal, 0) AS s, lower(o.status) = 'paid' AS paid
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.id
+  WHERE o.status IS NOT NULL AND lower(o.status) <> 'cancelled'
+    AND NOT EXISTS (SELECT 1 FROM products p
+                    WHERE lower(strip_accents(p.name)) = lower(strip_accents(i.product_name)))
+)
+SELECT min(product_name) AS product_name, CAST(count(*) AS BIGINT) AS lines, CAST(sum(q) AS BIGINT) AS units,
+       CAST(sum(s) AS DECIMAL(20,2)) AS sales, CAST(sum(CASE WHEN paid THEN s ELSE 0 END) AS DECIMAL(20,2)) AS paid_sales
+FROM lines GROUP BY lower(strip_accents(product_name))
+"""
+
+# Reference SQL (DuckDB) for display labels of orders.
+ORDER_LABELS_SQL = """
+WITH labels AS (
+  SELECT order_id, list(coalesce(CAST(quantity AS VARCHAR), '') || 'x ' || coalesce(product_name, '') ORDER BY id) AS l
+  FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT o.id, upper(coalesce(o.status, '')) AS status_upper, lower(coalesce(o.status, '')) AS status_lower,
+       coalesce(o.status, '') || ' (' || coalesce(o.payment_mode, '') || ')' AS status_payment,
+       coalesce(l.l, []::VARCHAR[]) AS line_labels
+FROM shop_orders o LEFT JOIN labels l ON l.order_id = o.id
+"""
+
+# Reference SQL (DuckDB) for split-order families, by walking parents.
+SPLIT_ORDER_LINEAGE_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT o.id, p.id AS parent_id
+  FROM shop_orders o
+  JOIN shop_orders p ON p.id = TRY_CAST(regexp_extract(o.comments, '^Split from Order #([0-9]+)\\. ', 1) AS BIGINT)
+), walk(id, anc, depth) AS (
+  SELECT id, parent_id, 1 FROM edges
+  UNION ALL
+  SELECT w.id, e.parent_id, w.depth + 1 FROM walk w JOIN edges e ON e.id = w.anc
+  WHERE w.depth <= (SELECT count(*) FROM edges)
+), roots AS (
+  SELECT w.id, w.anc AS root_id, w.depth FROM walk w
+  WHERE w.anc NOT IN (SELECT id FROM edges)
+), members AS (
+  SELECT e.id, r.root_id, r.depth FROM edges e LEFT JOIN roots r ON r.id = e.id
+  UNION
+  SELECT DISTINCT parent_id, parent_id, 0 FROM edges WHERE parent_id NOT IN (SELECT id FROM edges)
+), family AS (
+  SELECT m.root_id, sum(coalesce(o.total_amount, 0)) AS t
+  FROM members m JOIN shop_orders o ON o.id = m.id WHERE m.root_id IS NOT NULL GROUP BY m.root_id
+)
+SELECT m.id, m.root_id, CAST(m.depth AS INTEGER) AS depth, CAST(f.t AS DECIMAL(20,2)) AS family_total
+FROM members m LEFT JOIN family f ON f.root_id = m.root_id
+"""
+
+# Reference SQL (DuckDB) for Pacific local date and time text.
+LOCALIZE_ORDER_DATES_SQL = """
+SELECT id,
+       coalesce(strftime(timezone('America/Los_Angeles', timezone('UTC', order_date)), '%b %-d, %Y %-I:%M %p'), '') AS local_datetime,
+       coalesce(strftime(timezone('America/Los_Angeles', timezone('UTC', order_date)), '%b %-d, %Y'), '') AS local_date
+FROM shop_orders
+"""

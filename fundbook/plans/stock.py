@@ -111,3 +111,45 @@ SELECT *, total_purchased - shift_sold - online_paid - online_unpaid AS remainin
             ELSE 'ok' END AS band
 FROM stock
 """
+
+# Reference SQL (DuckDB) for calendar labels of ledger dates.
+CALENDAR_LABELS_SQL = """
+SELECT 'purchases' AS source, row_id, strftime(purchase_date, '%Y-%m-%d') AS iso,
+       strftime(purchase_date, '%b %-d, %Y') AS short, strftime(purchase_date, '%A, %B %-d, %Y') AS long
+FROM purchases
+UNION ALL
+SELECT 'shift_sales', row_id, strftime(shift_date, '%Y-%m-%d'), strftime(shift_date, '%b %-d, %Y'),
+       strftime(shift_date, '%A, %B %-d, %Y')
+FROM shift_sales
+"""
+
+# Reference SQL (DuckDB) for purchase amounts as text; values are rounded
+# as decimals before formatting.
+FORMAT_AMOUNTS_SQL = """
+SELECT row_id,
+       coalesce(format('{:,}', qty_purchased), '') AS qty_text,
+       coalesce(format('{:,.2f}', round(unit_purchase_price, 2)), '') AS unit_cost_text,
+       coalesce('(' || format('{:,.2f}', round(qty_purchased * unit_purchase_price, 2)) || ')', '') AS total_cost_text
+FROM purchases
+"""
+
+# Reference SQL (DuckDB) for restore statements with the default prefix.
+RESTORE_STATEMENTS_SQL = """
+SELECT row_id, 'INSERT INTO purchases (purchase_date, purchaser_name, product_name, unit_purchase_price, '
+  || 'unit_sale_price, qty_purchased, comments) VALUES ('
+  || concat_ws(', ',
+""" + ",\n".join(
+    f"       CASE WHEN {v} IS NULL THEN 'NULL' ELSE '''' || replace(replace({v}, '\\', '\\\\'), '''', '\\''') || '''' END"
+    for v in [
+        "strftime(purchase_date, '%Y-%m-%d 00:00:00')",
+        "purchaser_name",
+        "product_name",
+        "CAST(unit_purchase_price AS VARCHAR)",
+        "CAST(unit_sale_price AS VARCHAR)",
+        "CAST(qty_purchased AS VARCHAR)",
+        "comments",
+    ]
+) + """
+  ) || ');' AS statement
+FROM purchases
+"""

@@ -32,6 +32,24 @@ CASES = [
     ("shift_report", shifts.shift_report, shifts.SHIFT_REPORT_SQL),
     ("order_status_updates", changes.order_status_updates, changes.ORDER_STATUS_UPDATES_SQL),
     ("order_delete_cascade", changes.order_delete_cascade, changes.ORDER_DELETE_CASCADE_SQL),
+    ("seller_product_profit_report", sellers.seller_product_profit_report, sellers.SELLER_PRODUCT_PROFIT_SQL),
+    ("unmatched_order_lines", orders.unmatched_order_lines, orders.UNMATCHED_ORDER_LINES_SQL),
+    ("order_labels", orders.order_labels, orders.ORDER_LABELS_SQL),
+    ("split_order_lineage", orders.split_order_lineage, orders.SPLIT_ORDER_LINEAGE_SQL),
+    ("localize_order_dates", orders.localize_order_dates, orders.LOCALIZE_ORDER_DATES_SQL),
+    ("shift_product_totals", shifts.shift_product_totals, shifts.SHIFT_PRODUCT_TOTALS_SQL),
+    ("seller_shift_earnings", shifts.seller_shift_earnings, shifts.SELLER_SHIFT_EARNINGS_SQL),
+    ("roster_listing", shifts.roster_listing, shifts.ROSTER_LISTING_SQL),
+    ("shift_entry_pricing", shifts.shift_entry_pricing, shifts.SHIFT_ENTRY_PRICING_SQL),
+    ("cart_totals", carts.cart_totals, carts.CART_TOTALS_SQL),
+    ("priced_cart_lines", carts.priced_cart_lines, carts.PRICED_CART_LINES_SQL),
+    ("normalize_entries", carts.normalize_entries, carts.NORMALIZE_ENTRIES_SQL),
+    ("validate_checkouts", carts.validate_checkouts, carts.VALIDATE_CHECKOUTS_SQL),
+    ("calendar_labels", stock.calendar_labels, stock.CALENDAR_LABELS_SQL),
+    ("format_amounts", stock.format_amounts, stock.FORMAT_AMOUNTS_SQL),
+    ("restore_statements", stock.restore_statements, stock.RESTORE_STATEMENTS_SQL),
+    ("slot_takings_upsert", changes.slot_takings_upsert, changes.SLOT_TAKINGS_UPSERT_SQL),
+    ("validate_ledger_rows", changes.validate_ledger_rows, changes.VALIDATE_LEDGER_ROWS_SQL),
 ]
 
 
@@ -40,6 +58,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
