@@ -125,3 +125,53 @@ def seller_lines_export(spark: SparkSession, tables_dir: str, run_date: str | No
     )
     rows = numbered.select("position", *SELLER_LINES_COLUMNS)
     return _export(rows, SELLER_LINES_HEADER, SELLER_LINES_COLUMNS, out_dir or run_dir(spark, "exports"), "scout_sales", run_date)
+
+
+# Reference SQL (DuckDB) for the order export read back as text.
+ORDER_INFO_EXPORT_SQL = """
+WITH a AS (
+  SELECT * FROM shop_orders WHERE status IS NOT NULL AND lower(status) <> 'cancelled'
+), rows AS (
+  SELECT row_number() OVER (ORDER BY order_date DESC NULLS LAST, id) AS position,
+         CAST(id AS VARCHAR) AS order_id,
+         coalesce(strftime(timezone('America/Los_Angeles', timezone('UTC', order_date)), '%b %-d, %Y %-I:%M %p'), '') AS date,
+         coalesce(customer_name, '') AS customer, coalesce(address, '') AS address, coalesce(email, '') AS email,
+         coalesce(scout_name, '') AS scout, coalesce(payment_mode, '') AS payment,
+         coalesce(CAST(total_amount AS VARCHAR), '') AS total, coalesce(status, '') AS status,
+         coalesce(comments, '') AS comments
+  FROM a
+)
+SELECT CAST(position AS BIGINT) AS position, order_id, date, customer, address, email, scout, payment, total, status, comments
+FROM rows
+UNION ALL
+SELECT CAST(count(*) + 1 AS BIGINT), '==', '==', '==', '==', '==', '==', '==',
+       format('{:,.2f}', round(coalesce(sum(total_amount), 0), 2)), '==', 'Total Sales'
+FROM a
+"""
+
+# Reference SQL (DuckDB) for the units-per-status export read back as text.
+PRODUCT_TOTALS_EXPORT_SQL = """
+WITH g AS (
+  SELECT min(o.status) AS status, min(i.product_name) AS product_name, sum(coalesce(i.quantity, 0)) AS q
+  FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.id
+  GROUP BY lower(strip_accents(o.status)), lower(strip_accents(i.product_name))
+)
+SELECT CAST(row_number() OVER (ORDER BY status ASC NULLS FIRST, product_name ASC NULLS FIRST) AS BIGINT) AS position,
+       coalesce(status, '') AS status, coalesce(product_name, '') AS product_name, CAST(q AS VARCHAR) AS total_qty
+FROM g
+UNION ALL
+SELECT CAST(count(*) + 1 AS BIGINT), '== TOTAL ==', '== All Products ==', CAST(coalesce(sum(q), 0) AS VARCHAR) FROM g
+"""
+
+# Reference SQL (DuckDB) for the lines-by-seller export read back as text.
+SELLER_LINES_EXPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY lower(strip_accents(o.scout_name)) ASC NULLS FIRST, o.order_date DESC NULLS LAST,
+                                        o.id ASC NULLS FIRST, i.id) AS BIGINT) AS position,
+       coalesce(o.scout_name, '') AS scout, coalesce(o.customer_name, '') AS customer, coalesce(o.address, '') AS address,
+       coalesce(i.product_name, '') AS product, coalesce(CAST(i.quantity AS VARCHAR), '') AS qty,
+       coalesce(CAST(i.subtotal AS VARCHAR), '') AS subtotal, coalesce(o.status, '') AS status,
+       coalesce(o.payment_mode, '') AS payment_mode,
+       coalesce(strftime(timezone('America/Los_Angeles', timezone('UTC', o.order_date)), '%b %-d, %Y %-I:%M %p'), '') AS order_date,
+       coalesce(o.comments, '') AS comments
+FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.id
+"""

@@ -188,3 +188,34 @@ SELECT id,
        coalesce(strftime(timezone('America/Los_Angeles', timezone('UTC', order_date)), '%b %-d, %Y'), '') AS local_date
 FROM shop_orders
 """
+
+# Reference SQL (DuckDB) for payment links with the default parameters.
+PAYMENT_LINKS_SQL = f"""
+SELECT id, '{PAYMENT_BASE_URL}?amount=' || coalesce(CAST(total_amount AS VARCHAR), '')
+       || '&note={PAYMENT_NOTE_PREFIX}' || coalesce(url_encode(scout_name), '')
+       || '&recipients={PAYMENT_RECIPIENT}' AS url
+FROM shop_orders WHERE payment_mode = 'Venmo'
+"""
+
+# Reference SQL (DuckDB) for the sales detail in report order.  The unit
+# price is rounded in integer cents, half away from zero.
+SELLER_SALES_DETAIL_SQL = """
+WITH d AS (
+  SELECT o.scout_name, o.id AS order_id, o.customer_name, o.email, o.address, o.status, o.payment_mode,
+         o.order_date, o.comments, i.id AS item_id, i.product_name, i.quantity, i.subtotal,
+         CASE WHEN i.quantity IS NULL OR i.quantity = 0 OR i.subtotal IS NULL THEN NULL ELSE
+           CAST(sign(CAST(i.subtotal * 100 AS HUGEINT) * sign(i.quantity))
+                * ((2 * abs(CAST(i.subtotal * 100 AS HUGEINT)) + abs(i.quantity)) // (2 * abs(i.quantity))) / 100
+                AS DECIMAL(12,2)) END AS unit_price
+  FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.id
+), p AS (
+  SELECT *, row_number() OVER (ORDER BY lower(strip_accents(scout_name)) ASC NULLS FIRST, order_date DESC NULLS LAST,
+                                        order_id ASC NULLS FIRST, item_id) AS position
+  FROM d
+)
+SELECT CAST(position AS BIGINT) AS position, scout_name, order_id, customer_name, email, address, status, payment_mode,
+       order_date, comments, item_id, product_name, quantity, subtotal, unit_price,
+       position = min(position) OVER (PARTITION BY lower(strip_accents(scout_name))) AS first_of_seller,
+       position = min(position) OVER (PARTITION BY lower(strip_accents(scout_name)), order_id) AS first_of_order
+FROM p
+"""

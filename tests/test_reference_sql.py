@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from fundbook.plans import carts, changes, orders, sellers, shifts, stock
+from fundbook.plans import carts, changes, exports, orders, sellers, shifts, stock
 
 CASES = [
     ("seller_payout_report", sellers.seller_payout_report, sellers.SELLER_PAYOUT_SQL),
@@ -50,6 +50,13 @@ CASES = [
     ("restore_statements", stock.restore_statements, stock.RESTORE_STATEMENTS_SQL),
     ("slot_takings_upsert", changes.slot_takings_upsert, changes.SLOT_TAKINGS_UPSERT_SQL),
     ("validate_ledger_rows", changes.validate_ledger_rows, changes.VALIDATE_LEDGER_ROWS_SQL),
+    ("payment_links", orders.payment_links, orders.PAYMENT_LINKS_SQL),
+    ("seller_sales_detail", orders.seller_sales_detail, orders.SELLER_SALES_DETAIL_SQL),
+    ("shift_ledger_report", shifts.shift_ledger_report, shifts.SHIFT_LEDGER_SQL),
+    ("seller_owed_all_channels", sellers.seller_owed_all_channels, sellers.SELLER_OWED_SQL),
+    ("order_info_export", exports.order_info_export, exports.ORDER_INFO_EXPORT_SQL),
+    ("product_totals_export", exports.product_totals_export, exports.PRODUCT_TOTALS_EXPORT_SQL),
+    ("seller_lines_export", exports.seller_lines_export, exports.SELLER_LINES_EXPORT_SQL),
 ]
 
 
