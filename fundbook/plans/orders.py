@@ -219,3 +219,37 @@ SELECT CAST(position AS BIGINT) AS position, scout_name, order_id, customer_name
        position = min(position) OVER (PARTITION BY lower(strip_accents(scout_name)), order_id) AS first_of_order
 FROM p
 """
+
+# Reference SQL (DuckDB) for the customer order lookup (lines nested).
+CUSTOMER_ORDER_LOOKUP_SQL = """
+WITH keys AS (
+  SELECT DISTINCT trim(email, ' ' || chr(9) || chr(10) || chr(13)) AS lookup_email FROM checkouts
+  WHERE coalesce(trim(email, ' ' || chr(9) || chr(10) || chr(13)), '') <> ''
+), lines AS (
+  SELECT order_id, list({'product_name': product_name, 'quantity': quantity, 'subtotal': subtotal} ORDER BY id) AS lines
+  FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT k.lookup_email, o.id, o.scout_name, o.status, o.order_date, o.total_amount, coalesce(l.lines, []) AS lines,
+       CAST(row_number() OVER (PARTITION BY k.lookup_email ORDER BY o.order_date DESC NULLS LAST, o.id) AS BIGINT) AS rank_in_email
+FROM keys k JOIN shop_orders o ON lower(strip_accents(o.email)) = lower(strip_accents(k.lookup_email))
+LEFT JOIN lines l ON l.order_id = o.id
+"""
+
+# Reference SQL (DuckDB) for the admin order listing (lines nested).
+ORDER_ADMIN_LISTING_SQL = """
+WITH lines AS (
+  SELECT order_id, count(*) AS n, sum(coalesce(quantity, 0)) AS u,
+         list({'item_id': id, 'product_name': product_name, 'quantity': quantity, 'subtotal': subtotal} ORDER BY id) AS lines
+  FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
+), a AS (
+  SELECT o.*, CASE WHEN lower(o.status) = 'paid' THEN 'Paid' ELSE 'Pending' END AS label,
+         CAST(coalesce(l.n, 0) AS BIGINT) AS line_count, CAST(coalesce(l.u, 0) AS BIGINT) AS units,
+         coalesce(l.lines, []) AS lines
+  FROM shop_orders o LEFT JOIN lines l ON l.order_id = o.id
+  WHERE o.status IS NOT NULL AND lower(o.status) <> 'cancelled'
+)
+SELECT CAST(row_number() OVER (ORDER BY order_date DESC NULLS LAST, id) AS BIGINT) AS position,
+       id, order_date, customer_name, email, address, scout_name, payment_mode, total_amount, status, comments,
+       label, line_count, units, lower(status) <> 'paid' AND (line_count > 1 OR units > 1) AS can_split, lines
+FROM a
+"""

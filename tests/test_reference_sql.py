@@ -99,3 +99,24 @@ def test_job_matches_reference_sql_on_odd_tables(spark, data_dir, name, job, sql
     got = sorted((tuple(_norm(v) for v in r) for r in job(spark, odd).collect()), key=repr)
     want = sorted((tuple(_norm(v) for v in r) for r in _duck(odd).sql(sql).fetchall()), key=repr)
     assert got == want
+
+
+def _deep(v):
+    if isinstance(v, dict):
+        return tuple(_deep(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_deep(x) for x in v)
+    return _norm(v)
+
+
+NESTED = [
+    ("customer_order_lookup", orders.customer_order_lookup, orders.CUSTOMER_ORDER_LOOKUP_SQL),
+    ("order_admin_listing", orders.order_admin_listing, orders.ORDER_ADMIN_LISTING_SQL),
+]
+
+
+@pytest.mark.parametrize("name, job, sql", NESTED, ids=[c[0] for c in NESTED])
+def test_nested_job_matches_reference_sql(spark, data_dir, duck, name, job, sql):
+    got = sorted((_deep(tuple(r)) for r in job(spark, f"{data_dir}/sf0.01").collect()), key=repr)
+    want = sorted((_deep(r) for r in duck.sql(sql).fetchall()), key=repr)
+    assert got == want
