@@ -57,6 +57,7 @@ CASES = [
     ("order_info_export", exports.order_info_export, exports.ORDER_INFO_EXPORT_SQL),
     ("product_totals_export", exports.product_totals_export, exports.PRODUCT_TOTALS_EXPORT_SQL),
     ("seller_lines_export", exports.seller_lines_export, exports.SELLER_LINES_EXPORT_SQL),
+    ("settle_order_payments", changes.settle_order_payments, changes.SETTLE_ORDER_PAYMENTS_SQL),
 ]
 
 
