@@ -42,6 +42,7 @@ JOBS = {
     "format_amounts": stock.format_amounts,
     "calendar_labels": stock.calendar_labels,
     "restore_statements": stock.restore_statements,
+    "low_stock_items": stock.low_stock_items,
     # booth shifts
     "shift_report": shifts.shift_report,
     "seller_shift_earnings": shifts.seller_shift_earnings,
@@ -51,6 +52,7 @@ JOBS = {
     "shift_ledger_report": shifts.shift_ledger_report,
     "roster_listing": shifts.roster_listing,
     "shift_entry_pricing": shifts.shift_entry_pricing,
+    "booth_slot_mix": shifts.booth_slot_mix,
     # carts
     "cart_state": carts.cart_state,
     "cart_totals": carts.cart_totals,

@@ -153,3 +153,27 @@ SELECT row_id, 'INSERT INTO purchases (purchase_date, purchaser_name, product_na
   ) || ');' AS statement
 FROM purchases
 """
+
+
+def low_stock_items(spark: SparkSession, tables_dir: str, low: int = ops.LOW_STOCK) -> DataFrame:
+    """Reorder list: stock items that are low or out, with their latest purchase."""
+    t = Tables(spark, tables_dir)
+    return ops.low_stock_items(t.purchases, t.shift_sales, t.order_items, t.shop_orders, t.products, low)
+
+
+# Reference SQL (DuckDB) for the reorder list, built on the stock SQL.
+LOW_STOCK_ITEMS_SQL = f"""
+WITH stock AS ({INVENTORY_SQL}), latest AS (
+  SELECT lower(strip_accents(product_name)) AS k, arg_max(purchase_date, (purchase_date, row_id)) AS d,
+         arg_max(purchaser_name, (purchase_date, row_id)) AS who
+  FROM purchases WHERE purchase_date IS NOT NULL GROUP BY 1
+), costs AS (
+  SELECT lower(strip_accents(product_name)) AS k, max(unit_purchase_price) AS c FROM purchases GROUP BY 1
+)
+SELECT s.product_name, s.remaining, s.band, CAST(c.c AS DECIMAL(10,2)) AS unit_cost,
+       l.d AS last_purchase_date, l.who AS last_purchaser
+FROM stock s
+LEFT JOIN latest l ON l.k = lower(strip_accents(s.product_name))
+LEFT JOIN costs c ON c.k IS NOT DISTINCT FROM lower(strip_accents(s.product_name))
+WHERE s.band IN ('low', 'out')
+"""

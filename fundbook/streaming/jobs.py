@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession

@@ -3,7 +3,6 @@ escaping, encoding and restore statements."""
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal as D
 
 from fundbook.operators import display
@@ -85,4 +84,3 @@ def test_restore_statement_quotes_and_escapes(spark):
         "unit_sale_price, qty_purchased, comments) VALUES ('2026-05-01 00:00:00', 'Pat O\\'Hara', "
         "'Jerky\\\\Bites', '1.00', NULL, '20', NULL);"
     )
-    assert dt is not None

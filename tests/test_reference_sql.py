@@ -58,6 +58,8 @@ CASES = [
     ("product_totals_export", exports.product_totals_export, exports.PRODUCT_TOTALS_EXPORT_SQL),
     ("seller_lines_export", exports.seller_lines_export, exports.SELLER_LINES_EXPORT_SQL),
     ("settle_order_payments", changes.settle_order_payments, changes.SETTLE_ORDER_PAYMENTS_SQL),
+    ("booth_slot_mix", shifts.booth_slot_mix, shifts.BOOTH_SLOT_MIX_SQL),
+    ("low_stock_items", stock.low_stock_items, stock.LOW_STOCK_ITEMS_SQL),
 ]
 
 
