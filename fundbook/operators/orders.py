@@ -18,7 +18,7 @@ from fundbook.functions.money import sum_money, sum_units
 from fundbook.functions.text import FORM_TRIM_CHARS, is_blank, md5_hex, strip_chars
 from fundbook.operators.relational import number_rows
 from fundbook.operators.sellers import active_orders
-from fundbook.sources.storage import ensure_checkpoint_dir
+from fundbook.sources.storage import materialize
 from fundbook.sources.schemas import MONEY, MONEY_SUM
 
 
@@ -296,18 +296,18 @@ def split_order_lineage(orders: DataFrame) -> DataFrame:
     current ancestor by that ancestor's ancestor and adds the distances, so
     a chain of length ``d`` is resolved in about ``log2(d)`` rounds.  Each
     round joins the split orders only (a few percent of all orders) and is
-    checkpointed so the plan does not grow with the rounds.  An order that
+    stored, so the plan does not grow with the rounds.  An order that
     never reaches a root lies on or leads into a parent cycle; once its
     distance exceeds the number of split orders, which no real chain can,
     the search stops and it gets NULL root, depth and family total.
     """
-    ensure_checkpoint_dir(orders.sparkSession)
-    edges = split_parent(orders).checkpoint()
+    edges = materialize(split_parent(orders), "split_edges")
     n_edges = edges.count()
     children = edges.select(F.col("id").alias("_c"))
     state = edges.join(children, edges["parent_id"] == children["_c"], "left").select(
         "id", F.col("parent_id").alias("anc"), F.lit(1).cast("bigint").alias("dist"), F.col("_c").isNull().alias("done")
-    ).checkpoint()
+    )
+    state = materialize(state, "split_roots")
     pending = ~F.col("done") & (F.col("dist") <= n_edges)
     while state.filter(pending).limit(1).count() > 0:
         nxt = state.select(
@@ -319,7 +319,8 @@ def split_order_lineage(orders: DataFrame) -> DataFrame:
             F.coalesce("_anc2", "anc").alias("anc"),
             (F.col("dist") + F.coalesce("_d2", F.lit(0))).alias("dist"),
             F.when(F.col("_a").isNull(), F.col("done")).otherwise(F.col("_done2")).alias("done"),
-        ).checkpoint()
+        )
+        state = materialize(state, "split_roots")
     resolved = state.select(
         "id",
         F.when(F.col("done"), F.col("anc")).alias("root_id"),

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundbook.sources.storage import ensure_checkpoint_dir
+from fundbook.sources.storage import materialize
 
 # Upper bound on rows for a side that may be broadcast to every executor.
 # The catalog and the roster stay far below it; a side above it is joined
@@ -39,21 +39,21 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     A plain ``row_number()`` over an unpartitioned window moves every row
     into a single task.  Instead the rows are range-partitioned and sorted
     across all tasks, and each task numbers its own rows.  That result is
-    checkpointed to the shared folder, so the per-partition counts and the
+    stored in the shared folder, so the per-partition counts and the
     numbered rows come from one stored copy (the optimizer would otherwise
     plan the counting branch differently, with its own range sample).  The
     counts -- one row per partition -- give each partition its offset,
     which is broadcast back.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-    ).checkpoint()
+    )
+    ordered = materialize(ordered, "positions")
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

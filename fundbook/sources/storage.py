@@ -39,12 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S")
@@ -62,6 +56,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Store an intermediate result in the shared folder and continue from
+    the stored copy.
+
+    One job computes and writes it; everything after reads the files.
+    Values that depend on how rows were partitioned (row ids, positions)
+    are fixed once, and a lost executor costs a re-read, not a rerun of
+    the joins before it.
+    """
+    return write_table(df, run_dir(df.sparkSession, f"stages/{label}"))
+
+
 def write_tables(frames: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write several snapshots under one folder; a snapshot set is complete
     only when all of them are written, and the caller reads them back only
