@@ -79,8 +79,9 @@ class CartFold(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         cart_id = int(key[0])
-        if self.cart.exists():
-            last_seq, products, quantities = self.cart.get()
+        stored = self.cart.get()
+        if stored is not None:
+            last_seq, products, quantities = stored
             lines = dict(zip(products, quantities))
         else:
             last_seq, lines = None, {}
@@ -100,7 +101,8 @@ class CartFold(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         cart_id = int(key[0])
-        last_seq = self.cart.get()[0] if self.cart.exists() else None
+        stored = self.cart.get()
+        last_seq = stored[0] if stored is not None else None
         self.cart.clear()
         yield from _cart_rows(cart_id, last_seq, {})
 

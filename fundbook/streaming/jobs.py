@@ -78,6 +78,24 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+def _drain(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
+    """Process everything available, then stop a continuously triggered
+    query.
+
+    A query with processing-time timers keeps running empty batches to
+    fire them, so it never looks idle to ``processAllAvailable``.  It is
+    drained once a batch has read no input and the source reports no new
+    data.  A failed query raises from ``awaitTermination``.
+    """
+    try:
+        while not query.awaitTermination(poll_seconds):
+            last = query.lastProgress
+            if last is not None and last["numInputRows"] == 0 and not query.status["isDataAvailable"]:
+                break
+    finally:
+        query.stop()
+
+
 def _emits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, _batch bigint").parquet(f"{folder}/emits")
 
@@ -145,7 +163,13 @@ def cart_state_stream(
     until the available events are drained and returns the current lines."""
     folder = out_dir or run_dir(spark, "cart_state_stream")
     events = stream_table(spark, tables_dir, "cart_events", max_files_per_trigger)
-    _run(start_cart_state_stream(events, folder, idle_timeout))
+    if idle_timeout is None:
+        _run(start_cart_state_stream(events, folder))
+    else:
+        # Timers keep a drain-and-stop trigger running empty batches, so an
+        # expiring stream runs on a processing-time trigger and is stopped
+        # once the available events are processed.
+        _drain(start_cart_state_stream(events, folder, idle_timeout, available_now=False))
     return read_cart_state(spark, folder)
 
 

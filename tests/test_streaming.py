@@ -70,3 +70,23 @@ def test_order_status_stream_out_of_order(spark, scratch):
     reqs.filter(F.col("seq") < 5).write.mode("append").parquet(f"{src}/status_changes.parquet")
     got = {r.id: (r.status, r.last_seq) for r in jobs.order_status_stream(spark, src, out_dir=f"{scratch}/out").collect()}
     assert got == {1: ("Pending", 5), 2: ("Paid", 9)}
+
+
+def test_idle_carts_expire_when_asked(spark, scratch):
+    import datetime as dt
+    import time
+
+    ts = example._ts("2026-01-05 10:00:00")
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    first = example.frame(spark, "cart_events", [(1, 1, ts, "add", 5, 2), (2, 2, ts, "add", 6, 1)])
+    first.coalesce(1).write.parquet(f"{src}/cart_events.parquet")
+    # longer than a cold first micro-batch, so only a real pause expires a cart
+    idle = dt.timedelta(seconds=20)
+    got = jobs.cart_state_stream(spark, src, out_dir=out, idle_timeout=idle).collect()
+    assert {(r.cart_id, r.product_id): r.quantity for r in got} == {(1, 5): 2, (2, 6): 1}
+    time.sleep(21)
+    # cart 2 stays active, cart 1 sits idle past the timeout
+    later = example.frame(spark, "cart_events", [(2, 3, ts, "add", 6, 4)])
+    later.coalesce(1).write.mode("append").parquet(f"{src}/cart_events.parquet")
+    got = jobs.cart_state_stream(spark, src, out_dir=out, idle_timeout=idle).collect()
+    assert {(r.cart_id, r.product_id): r.quantity for r in got} == {(2, 6): 5}
