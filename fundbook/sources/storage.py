@@ -73,8 +73,3 @@ def write_tables(frames: dict[str, DataFrame], folder: str) -> dict[str, DataFra
     only when all of them are written, and the caller reads them back only
     then."""
     return {name: write_table(df, f"{folder}/{name}") for name, df in frames.items()}
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to an append-only table such as the delete log."""
-    df.write.mode("append").parquet(path)
