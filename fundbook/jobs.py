@@ -53,6 +53,7 @@ JOBS = {
     "roster_listing": shifts.roster_listing,
     "shift_entry_pricing": shifts.shift_entry_pricing,
     "booth_slot_mix": shifts.booth_slot_mix,
+    "shift_history": shifts.shift_history,
     # carts
     "cart_state": carts.cart_state,
     "cart_totals": carts.cart_totals,

@@ -234,13 +234,8 @@ def product_qty_by_status(items: DataFrame, orders: DataFrame) -> DataFrame:
     Cancelled and NULL statuses included (lines without an order have
     status NULL).  Summed per exact spelling first, then with case and
     accents ignored."""
-    heads = orders.select(F.col("id").alias("_oid"), "status")
-    lines = items.select("order_id", "product_name", "quantity")
-    exact = (
-        lines.join(heads, lines["order_id"] == heads["_oid"], "left")
-        .groupBy("status", "product_name")
-        .agg(sum_units("quantity").alias("_qty"))
-    )
+    lines = lines_with_orders(items.select("id", "order_id", "product_name", "quantity"), orders.select("id", "status"))
+    exact = lines.groupBy("status", "product_name").agg(sum_units("quantity").alias("_qty"))
     return exact.groupBy(name_key("status").alias("_s"), name_key("product_name").alias("_p")).agg(
         shown_spelling("status").alias("status"),
         shown_spelling("product_name").alias("product_name"),
@@ -395,3 +390,12 @@ def seller_key_table(orders: DataFrame) -> DataFrame:
     """One row per distinct exact seller text with its MD5 key."""
     names = orders.select(binary("scout_name").alias("scout_name")).filter(F.col("scout_name").isNotNull()).distinct()
     return names.select(F.col("scout_name").cast("string").alias("scout_name"), md5_hex("scout_name").alias("seller_key"))
+
+
+def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order line with its order header: the line's columns, the
+    order's columns other than ``id``, and ``has_order``.  Lines whose
+    order_id names no order keep NULL header fields."""
+    heads = orders.withColumnRenamed("id", "_header_id")
+    joined = items.join(heads, items["order_id"] == heads["_header_id"], "left")
+    return joined.withColumn("has_order", F.col("_header_id").isNotNull()).drop("_header_id")

@@ -5,6 +5,9 @@
 * :func:`latest_per_key` / :func:`first_per_key`   one row per key by an
   ordering column, as a partial (map-side combined) aggregation
 * :func:`broadcast_if_small`   broadcast a side only after checking its size
+* :func:`lookup_by_key`   fetch rows for a whole table of keys (semi join)
+* :func:`with_total_row`   append a labelled total row, even to empty input
+* :func:`attach_summary`   add a one-row aggregate's columns to every row
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundbook.functions.collation import name_key
 from fundbook.sources.storage import materialize
 
 # Upper bound on rows for a side that may be broadcast to every executor.
@@ -108,3 +112,34 @@ def attach_summary(df: DataFrame, summary: DataFrame) -> DataFrame:
     one = F.lit(1).alias("_one")
     joined = df.select("*", one).join(F.broadcast(summary.select("*", one)), "_one")
     return joined.drop("_one")
+
+
+def lookup_by_key(df: DataFrame, keys: DataFrame, on: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` whose key appears in ``keys`` (a table of keys, one
+    column per key).  Columns listed in ``names`` compare ignoring case and
+    accents; NULL keys never match.  A semi join: each row comes back at
+    most once, whatever the number of matching keys."""
+    k = keys.select(*[F.col(c).alias(f"_key_{c}") for c in on])
+    cond = None
+    for c in on:
+        left, right = df[c], k[f"_key_{c}"]
+        term = name_key(left) == name_key(right) if c in names else left == right
+        cond = term if cond is None else cond & term
+    return df.join(k, cond, "left_semi")
+
+
+def with_total_row(df: DataFrame, measures: Sequence[str], labels: dict[str, str], kind: str = "row_kind") -> DataFrame:
+    """Append one labelled total row holding the sums of ``measures``.
+
+    The total row exists even when ``df`` is empty (a grouped rollup would
+    give none).  ``labels`` fills the other columns of the total row;
+    ``kind`` tells detail rows ('detail') from the total ('total') so the
+    total can be sorted last."""
+    total = df.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(dict(df.dtypes)[m]).alias(m) for m in measures])
+    fill = [
+        (F.lit(labels[c]) if c in labels else F.lit(None)).cast(t).alias(c)
+        for c, t in df.dtypes
+        if c not in measures
+    ]
+    total_row = total.select(*fill, *measures).withColumn(kind, F.lit("total"))
+    return df.withColumn(kind, F.lit("detail")).unionByName(total_row)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundbook.functions.collation import name_key
 from fundbook.functions.dates import local_text
 from fundbook.functions.money import format_amount, sum_money, sum_units
-from fundbook.operators.orders import product_qty_by_status
+from fundbook.operators.orders import lines_with_orders, product_qty_by_status
 from fundbook.operators.relational import number_rows
 from fundbook.operators.sellers import active_orders
 from fundbook.sources.exports import export_name, read_ordered_csv, write_ordered_csv
@@ -98,11 +98,10 @@ def seller_lines_export(spark: SparkSession, tables_dir: str, run_date: str | No
     """Every order line with its order header, by seller then newest order
     first; cancelled orders included, no footer."""
     t = Tables(spark, tables_dir)
-    heads = t.shop_orders.select(
-        F.col("id").alias("_oid"), "scout_name", "customer_name", "address", "status", "payment_mode", "order_date", "comments"
-    )
-    lines = t.order_items.select(F.col("id").alias("_lid"), "order_id", "product_name", "quantity", "subtotal")
-    joined = lines.join(heads, lines["order_id"] == heads["_oid"], "left")
+    joined = lines_with_orders(
+        t.order_items.select(F.col("id").alias("_lid"), "order_id", "product_name", "quantity", "subtotal"),
+        t.shop_orders.select("id", "scout_name", "customer_name", "address", "status", "payment_mode", "order_date", "comments"),
+    ).withColumn("_oid", F.when(F.col("has_order"), F.col("order_id")))
     data = joined.select(
         _text("scout_name").alias("scout"),
         _text("customer_name").alias("customer"),

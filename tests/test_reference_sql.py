@@ -60,6 +60,7 @@ CASES = [
     ("settle_order_payments", changes.settle_order_payments, changes.SETTLE_ORDER_PAYMENTS_SQL),
     ("booth_slot_mix", shifts.booth_slot_mix, shifts.BOOTH_SLOT_MIX_SQL),
     ("low_stock_items", stock.low_stock_items, stock.LOW_STOCK_ITEMS_SQL),
+    ("shift_history", shifts.shift_history, shifts.SHIFT_HISTORY_SQL),
 ]
 
 
