@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fundbook.functions.collation import name_key
 from fundbook.functions.dates import local_text
-from fundbook.functions.money import format_amount, sum_money, sum_units
+from fundbook.functions.money import format_amount, sum_money
 from fundbook.operators.orders import lines_with_orders, product_qty_by_status
-from fundbook.operators.relational import number_rows
+from fundbook.operators.relational import number_rows, with_total_row
 from fundbook.operators.sellers import active_orders
 from fundbook.sources.exports import export_name, read_ordered_csv, write_ordered_csv
 from fundbook.sources.storage import run_dir
@@ -74,23 +74,21 @@ def product_totals_export(spark: SparkSession, tables_dir: str, run_date: str |
     """Units ordered per status and product display name, every status
     included, with a total footer."""
     t = Tables(spark, tables_dir)
-    totals = product_qty_by_status(t.order_items, t.shop_orders)
-    data = totals.select(
+    totals = with_total_row(
+        product_qty_by_status(t.order_items, t.shop_orders),
+        ["total_qty"],
+        {"status": "== TOTAL ==", "product_name": "== All Products =="},
+    )
+    numbered = number_rows(
+        totals,
+        [(F.col("row_kind") == "total").asc(), F.col("status").asc_nulls_first(), F.col("product_name").asc_nulls_first()],
+    )
+    rows = numbered.select(
+        "position",
         _text("status").alias("status"),
         _text("product_name").alias("product_name"),
         F.col("total_qty").cast("string").alias("total_qty"),
-        F.col("status").alias("_s"),
-        F.col("product_name").alias("_p"),
-    )
-    numbered = number_rows(data, [F.col("_s").asc_nulls_first(), F.col("_p").asc_nulls_first()])
-    summary = totals.agg(F.count(F.lit(1)).alias("_n"), sum_units("total_qty").alias("_units"))
-    footer = summary.select(
-        (F.col("_n") + 1).alias("position"),
-        F.lit("== TOTAL ==").alias("status"),
-        F.lit("== All Products ==").alias("product_name"),
-        F.col("_units").cast("string").alias("total_qty"),
     )
-    rows = numbered.select("position", *PRODUCT_TOTALS_COLUMNS).unionByName(footer)
     return _export(rows, PRODUCT_TOTALS_HEADER, PRODUCT_TOTALS_COLUMNS, out_dir or run_dir(spark, "exports"), "product_totals", run_date)
 
 
