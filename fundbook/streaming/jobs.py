@@ -3,10 +3,12 @@ seller sales and live order status.
 
 Every job reads a table as a stream of appended files with its declared
 schema, keeps its state in a checkpoint under the job's folder, and writes
-each micro-batch's changed rows with ``foreachBatch`` into a folder named
-after the batch id.  A batch replayed after a restart overwrites its own
-folder, so the output is exactly-once even though the sink is plain
-Parquet.  The current result is the newest row per key across batches.
+each micro-batch's changed rows with ``foreachBatch`` into a new folder
+named after the batch id and the attempt.  A batch replayed after a
+restart writes the same rows again under a new attempt; readers keep one
+attempt per batch, so the output counts every batch exactly once although
+the sink is plain Parquet and nothing is overwritten.  The current result
+is the newest row per key across batches.
 
 State stores need binary-stable keys, so streams keep per-key state by the
 exact spelling of a name; spellings that compare equal (case and accents
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +57,14 @@ def stream_table(spark: SparkSession, location: str, table: str, max_files_per_t
 
 
 def _batch_writer(folder: str):
+    """foreachBatch sink: every write of a micro-batch goes to a new
+    ``batch=<id>/attempt=<time>`` folder and nothing is ever overwritten.
+    A batch replayed after a restart produces the same rows again, and
+    readers keep only its newest complete attempt."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{folder}/batch={batch_id}"
-        )
+        attempt = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+        batch.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={attempt}")
 
     return write
 
@@ -97,7 +104,12 @@ def _drain(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
 
 
 def _emits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, _batch bigint").parquet(f"{folder}/emits")
+    """Rows written by the stream's micro-batches, each batch once (its
+    newest attempt), with the batch id as ``_batch``."""
+    raw = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{folder}/emits")
+    newest = raw.groupBy(F.col("batch").alias("_b")).agg(F.max("attempt").alias("_a"))
+    kept = raw.join(newest, (raw["batch"] == newest["_b"]) & (raw["attempt"] == newest["_a"]), "left_semi")
+    return kept.withColumnRenamed("batch", "_batch").drop("attempt")
 
 
 # ------------------------------------------------------------ cart state
