@@ -245,7 +245,12 @@ SELLER_EMIT_SCHEMA = "scout_name string, total_sales decimal(20,2), order_count
 
 def start_live_seller_sales(orders: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Start running sales and order counts per exact seller spelling over
-    new active orders; a repeated order id counts once."""
+    new active orders; a repeated order id counts once.
+
+    Counting each id once means remembering every id seen.  There is no
+    event-time watermark to forget old ids by, because orders can be
+    backdated.  The ids live in the state store (RocksDB keeps them on
+    local disk, not in memory) and grow with the number of orders."""
     fresh = orders.dropDuplicates(["id"]).filter(is_active_status("status"))
     sums = fresh.groupBy("scout_name").agg(
         sum_money("total_amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count")
