@@ -157,3 +157,56 @@ WITH t AS (
 )
 SELECT cart_id, seq, len(reasons) = 0 AS valid, reasons FROM r
 """
+
+# Reference SQL (DuckDB) for the cart-page replies: for each reply the cart
+# fold is recomputed over the cart's events up to that reply (quadratic in
+# a cart's events, which is fine for a check).
+CART_UPDATE_REPLIES_SQL = """
+WITH ev AS (
+  SELECT DISTINCT cart_id, seq, action, product_id, coalesce(quantity, 0) AS q FROM cart_events
+), ops AS (
+  SELECT cart_id, seq, product_id,
+         CASE
+           WHEN action = 'clear' THEN 'clear'
+           WHEN product_id IS NULL THEN NULL
+           WHEN action = 'add' THEN 'add'
+           WHEN action = 'add_checked' THEN CASE WHEN q BETWEEN 1 AND 99 THEN 'add' END
+           WHEN action = 'set' THEN CASE WHEN q BETWEEN 1 AND 99 THEN 'set' ELSE 'remove' END
+           WHEN action = 'set_checked' THEN CASE WHEN q BETWEEN 1 AND 99 THEN 'set' WHEN q <= 0 THEN 'remove' END
+           WHEN action = 'set_clamped' THEN CASE WHEN q <= 0 THEN 'remove' ELSE 'set' END
+           WHEN action = 'remove' THEN 'remove'
+         END AS op,
+         CASE WHEN action = 'set_clamped' THEN least(q, 99) ELSE q END AS qty
+  FROM ev
+), replies AS (
+  SELECT cart_id, seq, product_id FROM ev WHERE action IN ('set', 'remove')
+), scoped AS (
+  SELECT r.cart_id, r.seq AS rseq, o.seq, o.product_id, o.op, o.qty
+  FROM replies r JOIN ops o ON o.cart_id = r.cart_id AND o.seq <= r.seq
+  WHERE o.op IS NOT NULL
+), clears AS (
+  SELECT cart_id, rseq, max(seq) AS cs FROM scoped WHERE op = 'clear' GROUP BY ALL
+), live AS (
+  SELECT s.* FROM scoped s LEFT JOIN clears c USING (cart_id, rseq)
+  WHERE s.op IN ('add', 'set', 'remove') AND (c.cs IS NULL OR s.seq > c.cs)
+), resets AS (
+  SELECT cart_id, rseq, product_id, max(seq) AS rs FROM live WHERE op IN ('set', 'remove') GROUP BY ALL
+), lines AS (
+  SELECT l.cart_id, l.rseq, l.product_id, sum(CASE WHEN l.op IN ('add', 'set') THEN l.qty ELSE 0 END) AS quantity
+  FROM live l LEFT JOIN resets r USING (cart_id, rseq, product_id)
+  WHERE r.rs IS NULL OR l.seq >= r.rs
+  GROUP BY ALL
+  HAVING count(CASE WHEN l.op IN ('add', 'set') THEN 1 END) > 0
+), priced AS (
+  SELECT l.*, coalesce(p.price, 0) * l.quantity AS value FROM lines l LEFT JOIN products p ON p.id = l.product_id
+), totals AS (
+  SELECT cart_id, rseq, sum(value) AS total, count(*) AS n FROM priced GROUP BY ALL
+)
+SELECT r.cart_id, r.seq, r.product_id, 'success' AS status,
+       format('{:,.2f}', round(coalesce(t.total, 0), 2)) AS grand_total,
+       format('{:,.2f}', round(coalesce(pl.value, 0), 2)) AS new_subtotal,
+       coalesce(t.n, 0) = 0 AS cart_empty
+FROM replies r
+LEFT JOIN totals t ON t.cart_id = r.cart_id AND t.rseq = r.seq
+LEFT JOIN priced pl ON pl.cart_id = r.cart_id AND pl.rseq = r.seq AND pl.product_id = r.product_id
+"""

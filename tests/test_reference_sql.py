@@ -61,6 +61,7 @@ CASES = [
     ("booth_slot_mix", shifts.booth_slot_mix, shifts.BOOTH_SLOT_MIX_SQL),
     ("low_stock_items", stock.low_stock_items, stock.LOW_STOCK_ITEMS_SQL),
     ("shift_history", shifts.shift_history, shifts.SHIFT_HISTORY_SQL),
+    ("cart_update_replies", carts.cart_update_replies, carts.CART_UPDATE_REPLIES_SQL),
 ]
 
 
