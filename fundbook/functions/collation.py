@@ -49,11 +49,6 @@ def shown_spelling(col: str | Column) -> Column:
     return F.min(binary(col))
 
 
-def same_name(left: str | Column, right: str | Column) -> Column:
-    """Join condition on two typed names; NULL never matches."""
-    return name_key(left) == name_key(right)
-
-
 def status_is(col: str | Column, status: str) -> Column:
     """Order status test ignoring case; NULL is never equal."""
     return label_key(col) == F.lit(status.lower())
