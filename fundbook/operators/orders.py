@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundbook.functions.collation import name_key, shown_spelling, status_is
 from fundbook.functions.money import sum_money, sum_units
 from fundbook.functions.text import FORM_TRIM_CHARS, is_blank, strip_chars
-from fundbook.operators.relational import number_rows
+from fundbook.operators.relational import number_rows, rank_within
 from fundbook.operators.sellers import active_orders
 from fundbook.sources.storage import materialize
 from fundbook.sources.schemas import MONEY, MONEY_SUM
@@ -180,7 +180,9 @@ def customer_order_lookup(checkouts: DataFrame, orders: DataFrame, items: DataFr
     breaks, blank ones dropped, one per distinct text.  A key matches
     orders of any status whose stored email equals it ignoring case and
     accents (stored white space counts).  Each match lists the order's
-    lines and its rank among the key's orders, newest first.
+    lines and its rank among the key's orders, newest first.  The rank is
+    computed without a window per email (see ``rank_within``), so one email
+    with a great many orders does not stall a task.
     """
     keys = (
         checkouts.select(strip_chars("email", FORM_TRIM_CHARS).alias("lookup_email"))
@@ -193,9 +195,7 @@ def customer_order_lookup(checkouts: DataFrame, orders: DataFrame, items: DataFr
         items, [("product_name", "product_name"), ("quantity", "quantity"), ("subtotal", "subtotal")]
     )
     empty = F.array().cast("array<struct<product_name:string,quantity:int,subtotal:decimal(10,2)>>")
-    with_lines = matched.join(nested.select("order_id", "lines"), matched["id"] == nested["order_id"], "left")
-    by_key = Window.partitionBy("lookup_email").orderBy(F.col("order_date").desc_nulls_last(), F.col("id"))
-    return with_lines.select(
+    with_lines = matched.join(nested.select("order_id", "lines"), matched["id"] == nested["order_id"], "left").select(
         "lookup_email",
         "id",
         "scout_name",
@@ -203,8 +203,11 @@ def customer_order_lookup(checkouts: DataFrame, orders: DataFrame, items: DataFr
         "order_date",
         "total_amount",
         F.coalesce(F.col("lines"), empty).alias("lines"),
-        F.row_number().over(by_key).cast("bigint").alias("rank_in_email"),
     )
+    ranked = rank_within(
+        with_lines, ["lookup_email"], [F.col("order_date").desc_nulls_last(), F.col("id").asc()], "rank_in_email"
+    )
+    return ranked.select(*with_lines.columns, "rank_in_email")
 
 
 def order_labels(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -143,3 +143,23 @@ def with_total_row(df: DataFrame, measures: Sequence[str], labels: dict[str, str
     ]
     total_row = total.select(*fill, *measures).withColumn(kind, F.lit("total"))
     return df.withColumn(kind, F.lit("detail")).unionByName(total_row)
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based rank of each row within its group of ``keys``, following
+    ``order`` (which with ``keys`` must be a total order).
+
+    A window partitioned by the keys would sort each group inside one task,
+    so a group holding a large share of the rows would stall the job.
+    Instead all rows are numbered globally in (keys, order) with
+    :func:`number_rows`, spread over every task, and each group's first
+    position, a min aggregation with map-side combining, is subtracted.
+    """
+    numbered = number_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "_pos")
+    first = numbered.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    cond = None
+    for k in keys:
+        term = numbered[k].eqNullSafe(first[k])
+        cond = term if cond is None else cond & term
+    joined = numbered.join(first, cond, "inner").select(numbered["*"], first["_first"])
+    return joined.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("bigint")).drop("_pos", "_first")

@@ -69,3 +69,14 @@ def test_append_records_allows_repeats(spark):
     out = changes.append_records(purchases, again.unionByName(again), "purchases")
     assert out.count() == 6
     assert out.filter(F.col("unit_purchase_price") == D("1.00")).count() == 3
+
+
+def test_rank_within_hot_group_and_null_key(spark):
+    rows = [("hot", i) for i in range(3000)] + [("cold", 5), ("cold", 1), (None, 7), (None, 2)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    out = relational.rank_within(df, ["k"], [F.col("v").desc()], "r").collect()
+    got = {(r.k, r.v): r.r for r in out}
+    assert got[("hot", 2999)] == 1 and got[("hot", 0)] == 3000
+    assert (got[("cold", 5)], got[("cold", 1)]) == (1, 2)
+    assert (got[(None, 7)], got[(None, 2)]) == (1, 2)
+    assert len(out) == len(rows)
