@@ -37,6 +37,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def range_partitions(spark) -> int:
+    """Number of range partitions for a distributed sort: the shuffle
+    partition setting, but no more than the cluster's task slots, so a
+    small result is not cut into hundreds of near-empty tasks."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order``, which must be total.
 
@@ -49,8 +57,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     counts -- one row per partition -- give each partition its offset,
     which is broadcast back.
     """
-    spark = df.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_parts = range_partitions(df.sparkSession)
     ordered = (
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
