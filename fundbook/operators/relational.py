@@ -170,3 +170,47 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
         cond = term if cond is None else cond & term
     joined = numbered.join(first, cond, "inner").select(numbered["*"], first["_first"])
     return joined.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("bigint")).drop("_pos", "_first")
+
+
+def running_sum_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: dict[str, Column]
+) -> DataFrame:
+    """Add running sums per group of ``keys`` in ``order`` (ascending,
+    total within a group): each output column of ``sums`` holds the sum of
+    its expression over the group's rows up to and including this one.
+
+    A window partitioned by the keys would run each group in one task.
+    Here rows are range-partitioned on (keys, order) across all tasks, so a
+    large group is cut into consecutive pieces.  Each piece is summed
+    locally, and each piece adds the totals of the same group's earlier
+    pieces.  That carry comes from a small table with one row per piece.
+    """
+    spark = df.sparkSession
+    n_parts = range_partitions(spark)
+    sort = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(o).asc() for o in order]]
+    values = {f"_v_{name}": expr for name, expr in sums.items()}
+    placed = materialize(
+        df.withColumns(values)
+        .repartitionByRange(n_parts, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "running",
+    )
+    piece = Window.partitionBy("_part", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    local = placed.withColumns({f"_l_{name}": F.sum(f"_v_{name}").over(piece) for name in sums})
+    totals = placed.groupBy("_part", *keys).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        F.col("_part").alias("_cp"),
+        *[F.col(k).alias(f"_ck_{k}") for k in keys],
+        *[F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_c_{name}") for name in sums],
+    )
+    cond = local["_part"] == carry["_cp"]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(carry[f"_ck_{k}"])
+    joined = local.join(carry, cond, "inner")
+    out = joined.withColumns({name: F.col(f"_l_{name}") + F.col(f"_c_{name}") for name in sums})
+    helper = ["_part", "_row", "_cp", *[f"_ck_{k}" for k in keys]]
+    helper += [f"_{p}_{name}" for name in sums for p in ("v", "l", "c")]
+    return out.drop(*helper)

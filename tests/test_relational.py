@@ -80,3 +80,14 @@ def test_rank_within_hot_group_and_null_key(spark):
     assert (got[("cold", 5)], got[("cold", 1)]) == (1, 2)
     assert (got[(None, 7)], got[(None, 2)]) == (1, 2)
     assert len(out) == len(rows)
+
+
+def test_running_sum_within_spans_partitions(spark):
+    rows = [("hot", i, 1) for i in range(4000)] + [("cold", 2, 5), ("cold", 1, 7), (None, 1, 3), (None, 2, 4)]
+    df = spark.createDataFrame(rows, "k string, s int, v int")
+    out = relational.running_sum_within(df, ["k"], ["s"], {"run": F.col("v")}).collect()
+    got = {(r.k, r.s): r.run for r in out}
+    assert got[("hot", 0)] == 1 and got[("hot", 3999)] == 4000 and got[("hot", 1999)] == 2000
+    assert (got[("cold", 1)], got[("cold", 2)]) == (7, 12)
+    assert (got[(None, 1)], got[(None, 2)]) == (3, 7)
+    assert len(out) == len(rows)
