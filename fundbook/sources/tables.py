@@ -57,17 +57,22 @@ def scan_jdbc(
     return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+TABLE_PREFIX_CONF = "spark.fundbook.tablePrefix"
+
+
 class Tables:
     """Lazy accessor for the tables of one location.
 
     ``Tables(spark, location).shop_orders`` returns the DataFrame for that
-    table; nothing is read until an action runs.
+    table; nothing is read until an action runs.  Without an explicit
+    ``prefix``, the session setting ``spark.fundbook.tablePrefix`` (if set)
+    names the namespace, so every job can read prefixed tables.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str | None = None):
         self.spark = spark
         self.location = location
-        self.prefix = prefix
+        self.prefix = prefix if prefix is not None else (spark.conf.get(TABLE_PREFIX_CONF, None) or None)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in SCHEMAS:

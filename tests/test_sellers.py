@@ -137,3 +137,16 @@ def test_payout_plan_stays_in_the_jvm(spark, example_dir, capsys):
     # case-insensitive matching, which then only sees the small sums
     join_at = plan.index("SortMergeJoin [collate(product_name")
     assert "HashAggregate(keys=[scout_name" in plan[join_at:]
+
+
+def test_prefixed_tables(spark, scratch):
+    from fundbook.sources import tables
+
+    for name in ("shop_orders",):
+        example.frame(spark, name).write.parquet(f"{scratch}/north_{name}.parquet")
+    spark.conf.set(tables.TABLE_PREFIX_CONF, "north")
+    try:
+        row = plans.sales_totals(spark, scratch).collect()[0]
+    finally:
+        spark.conf.unset(tables.TABLE_PREFIX_CONF)
+    assert (row.total_sales, row.order_count) == (D("71.00"), 5)
