@@ -37,7 +37,7 @@ from fundbook.functions.money import sum_money, sum_units
 from fundbook.streaming import cart_fold
 from fundbook.sources.schemas import MONEY_SUM, SCHEMAS
 from fundbook.sources.storage import run_dir
-from fundbook.sources.tables import Tables, table_path
+from fundbook.sources.tables import TABLE_PREFIX_CONF, Tables, table_path
 
 
 def stream_table(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_table(spark: SparkSession, location: str, table: str, max_files_per_t
     table stored as one file is streamed from its folder with a file-name
     filter, so later files written under that name are picked up too.
     """
-    path = table_path(location, table)
+    path = table_path(location, table, spark.conf.get(TABLE_PREFIX_CONF, None) or None)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
