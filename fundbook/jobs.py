@@ -59,6 +59,7 @@ JOBS = {
     "cart_totals": carts.cart_totals,
     "priced_cart_lines": carts.priced_cart_lines,
     "cart_update_replies": carts.cart_update_replies,
+    "abandoned_carts": carts.abandoned_carts,
     "latest_checkout_per_cart": carts.latest_checkout_per_cart,
     "normalize_entries": carts.normalize_entries,
     "validate_checkouts": carts.validate_checkouts,

@@ -210,3 +210,23 @@ FROM replies r
 LEFT JOIN totals t ON t.cart_id = r.cart_id AND t.rseq = r.seq
 LEFT JOIN priced pl ON pl.cart_id = r.cart_id AND pl.rseq = r.seq AND pl.product_id = r.product_id
 """
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carts with lines but no checkout, with their value and idle time."""
+    t = Tables(spark, tables_dir)
+    return ops.abandoned_carts(t.cart_events, t.checkouts, t.products)
+
+
+# Reference SQL (DuckDB) for abandoned carts.
+ABANDONED_CARTS_SQL = f"""
+WITH totals AS ({CART_TOTALS_SQL}), last_seen AS (
+  SELECT cart_id, max(ts) AS last_event FROM cart_events GROUP BY cart_id
+), log_end AS (
+  SELECT max(ts) AS e FROM cart_events
+)
+SELECT t.cart_id, t.units, t.line_count, t.grand_total, l.last_event,
+       CAST((epoch_us(e.e) - epoch_us(l.last_event)) // 60000000 AS BIGINT) AS idle_minutes
+FROM totals t JOIN last_seen l USING (cart_id), log_end e
+WHERE t.cart_id NOT IN (SELECT cart_id FROM checkouts)
+"""

@@ -62,6 +62,7 @@ CASES = [
     ("low_stock_items", stock.low_stock_items, stock.LOW_STOCK_ITEMS_SQL),
     ("shift_history", shifts.shift_history, shifts.SHIFT_HISTORY_SQL),
     ("cart_update_replies", carts.cart_update_replies, carts.CART_UPDATE_REPLIES_SQL),
+    ("abandoned_carts", carts.abandoned_carts, carts.ABANDONED_CARTS_SQL),
 ]
 
 
