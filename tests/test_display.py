@@ -84,3 +84,18 @@ def test_restore_statement_quotes_and_escapes(spark):
         "unit_sale_price, qty_purchased, comments) VALUES ('2026-05-01 00:00:00', 'Pat O\\'Hara', "
         "'Jerky\\\\Bites', '1.00', NULL, '20', NULL);"
     )
+
+
+def test_dates_do_not_depend_on_session_zone(spark):
+    rows = [(1, None, None, None, None, None, example._ts("2026-04-16 05:30:00"), None, None, None)]
+    orders = _orders(spark, rows)
+    before = display.localize_order_dates(orders).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = display.localize_order_dates(orders).collect()
+        labels = display.calendar_labels(example.frame(spark, "purchases"), example.frame(spark, "shift_sales")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
+    assert {r.iso for r in labels if r.source == "shift_sales" and r.row_id == 1} == {"2026-06-06"}
