@@ -127,3 +127,25 @@ def test_latest_checkout_wins(spark):
     rows = [(1, 5, "A", None, None, None, None, None), (1, 9, " B ", None, None, None, None, None), (2, 3, "C", None, None, None, None, None)]
     out = carts.latest_checkout_per_cart(example.frame(spark, "checkouts", rows)).collect()
     assert {r.cart_id: (r.seq, r.name) for r in out} == {1: (9, " B "), 2: (3, "C")}
+
+
+def test_hot_line_among_cold_lines(spark):
+    import random
+
+    rng = random.Random(7)
+    ts = example._ts("2026-01-05 10:00:00")
+    events = []
+    seq = 0
+    for _ in range(1500):
+        seq += 1
+        action = rng.choice(["add", "add", "set", "remove", "set_clamped"])
+        events.append((1, seq, ts, action, 5, rng.choice([1, 2, 150, -1, None])))
+    for cart in range(2, 1502):
+        seq += 1
+        events.append((cart, seq, ts, "add", 9, 1))
+    seq += 1
+    events.append((1, seq, ts, "add", 6, 2))
+    events += events[:10]
+    expected, _ = sequential_fold(events)
+    got = carts.cart_state(example.frame(spark, "cart_events", events)).collect()
+    assert {(r.cart_id, r.product_id): r.quantity for r in got} == expected
