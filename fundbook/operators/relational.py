@@ -2,6 +2,8 @@
 
 * :func:`number_rows`   global 1-based positions in a total order, without
   pulling all rows into one task
+* :func:`rank_within` / :func:`running_sum_within`   ranks and running
+  sums inside groups, spread over all tasks even for a very large group
 * :func:`latest_per_key` / :func:`first_per_key`   one row per key by an
   ordering column, as a partial (map-side combined) aggregation
 * :func:`broadcast_if_small`   broadcast a side only after checking its size
