@@ -30,13 +30,13 @@ def priced_cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cart_update_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reply to every cart-page update or removal.  Writes the replies
-    as JSON lines with keys status, grand_total, new_subtotal and
-    cart_empty, and returns them with their cart, seq and product."""
+    as a table (``replies``) and as JSON lines with keys status,
+    grand_total, new_subtotal and cart_empty (``json``), and returns them
+    with their cart, seq and product."""
     t = Tables(spark, tables_dir)
-    replies = write_table(ops.cart_update_replies(t.cart_events, t.products), out_dir or run_dir(spark, "cart_replies"))
-    replies.select("status", "grand_total", "new_subtotal", "cart_empty").write.json(
-        (out_dir or run_dir(spark, "cart_replies")) + "_json"
-    )
+    folder = out_dir or run_dir(spark, "cart_replies")
+    replies = write_table(ops.cart_update_replies(t.cart_events, t.products), f"{folder}/replies")
+    replies.select("status", "grand_total", "new_subtotal", "cart_empty").write.json(f"{folder}/json")
     return replies
 
 

@@ -149,3 +149,26 @@ def test_hot_line_among_cold_lines(spark):
     expected, _ = sequential_fold(events)
     got = carts.cart_state(example.frame(spark, "cart_events", events)).collect()
     assert {(r.cart_id, r.product_id): r.quantity for r in got} == expected
+
+
+def test_reply_job_writes_json_lines(spark, scratch):
+    import json
+    import os
+
+    from fundbook.plans import carts as plans
+
+    ts = example._ts("2026-01-05 10:00:00")
+    example.write_tables(
+        spark,
+        f"{scratch}/in",
+        {"cart_events": [(1, 1, ts, "add", 1, 2), (1, 2, ts, "set", 1, 5), (1, 3, ts, "remove", 1, None)]},
+    )
+    plans.cart_update_replies(spark, f"{scratch}/in", out_dir=f"{scratch}/out").collect()
+    lines = []
+    for name in sorted(os.listdir(f"{scratch}/out/json")):
+        if name.endswith(".json"):
+            lines += [json.loads(x) for x in open(f"{scratch}/out/json/{name}") if x.strip()]
+    assert sorted(lines, key=lambda d: d["grand_total"]) == [
+        {"status": "success", "grand_total": "0.00", "new_subtotal": "0.00", "cart_empty": True},
+        {"status": "success", "grand_total": "15.00", "new_subtotal": "15.00", "cart_empty": False},
+    ]
