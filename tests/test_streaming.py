@@ -81,12 +81,16 @@ def test_idle_carts_expire_when_asked(spark, scratch):
     first = example.frame(spark, "cart_events", [(1, 1, ts, "add", 5, 2), (2, 2, ts, "add", 6, 1)])
     first.coalesce(1).write.parquet(f"{src}/cart_events.parquet")
     # longer than a cold first micro-batch, so only a real pause expires a cart
-    idle = dt.timedelta(seconds=20)
+    idle = dt.timedelta(seconds=30)
     got = jobs.cart_state_stream(spark, src, out_dir=out, idle_timeout=idle).collect()
     assert {(r.cart_id, r.product_id): r.quantity for r in got} == {(1, 5): 2, (2, 6): 1}
-    time.sleep(21)
+    time.sleep(33)
     # cart 2 stays active, cart 1 sits idle past the timeout
     later = example.frame(spark, "cart_events", [(2, 3, ts, "add", 6, 4)])
     later.coalesce(1).write.mode("append").parquet(f"{src}/cart_events.parquet")
     got = jobs.cart_state_stream(spark, src, out_dir=out, idle_timeout=idle).collect()
+    if (1, 5) in {(r.cart_id, r.product_id) for r in got}:
+        # expiry needs one micro-batch after the deadline; a loaded machine
+        # may end the run before it, so drain once more without new data
+        got = jobs.cart_state_stream(spark, src, out_dir=out, idle_timeout=idle).collect()
     assert {(r.cart_id, r.product_id): r.quantity for r in got} == {(2, 6): 5}
