@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ from fundbook.sources.storage import materialize
 SEQUENCE = 2048
 #: The id that ends each document.
 END_ID = 0
-#: Words, and parts of words, whose ids a task keeps (about 250 MB in all); rarer ones are tokenized again.
-CACHED_WORDS, CACHED_PARTS = 250_000, 900_000
-#: Characters that a task splits into words at a time.
-CHUNK_CHARS = 1_000_000
+#: Words whose ids a task keeps (about 100 MB); rarer ones are tokenized again.
+CACHED_WORDS = 600_000
+#: Bytes of text that a task splits into words at a time.
+CHUNK = 16_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank long"
 
@@ -54,8 +55,8 @@ class WordTokenizer:
     drops white space.
 
     White space separates tokens there, so a text's ids are those of its
-    words in turn, and most words repeat: dictionaries give the ids of known
-    words and parts.  Words with other than Western letters go through the
+    words in turn, and most words repeat: a dictionary gives the ids of known
+    ones.  Words with other than Western letters go through the
     whole tokenizer.
     """
 
@@ -66,52 +67,84 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
+    def _ids(self, part: str) -> bytes:
         written = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
-        ids = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-        if len(self.parts) < CACHED_PARTS:
-            self.parts[part] = ids
-        return ids
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        parts = _WESTERN_PARTS.findall(word.lower())
-        if sum(map(len, parts)) == len(word):
-            known = self.parts.get
-            ids = b"".join([known(p) or self._part(p) for p in parts])
-        else:
+        parts = _WESTERN_PARTS.findall(word)
+        if sum(map(len, parts)) != len(word):
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif len(parts) == 1:
+            ids = self._ids(word)
+        else:
+            ids = b"".join([self.words.get(p) or self._ids(p) for p in parts])
         if len(self.words) < CACHED_WORDS:
             self.words[word] = ids
         return ids
 
-    def ids(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of a text."""
-        out, at, known = [], 0, self.words.get
-        while at < len(text):
-            # A chunk ends at a space, so that no word is cut.
-            end = text.find(" ", at + CHUNK_CHARS)
-            end = len(text) if end < 0 else end
-            words = text[at:end].replace("\n", " ").split(" ")
-            out.append(b"".join([known(w) or self._word(w) for w in words]))
-            at = end
-        return b"".join(out)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in turn, and where each text's ids start
+        (one more entry marks the end).  Each distinct word is looked up once."""
+        # One letter's lower case depends on the library.
+        lower = texts if pc.any(pc.match_substring(texts, "\u0130")).as_py() else pc.utf8_lower(texts)
+        # A comma or full stop after a letter is a part of its own; parted here, fewer words differ.
+        clean = pc.replace_substring_regex(pc.replace_substring(lower, "\n", " "), r"([a-zß-öø-ÿ0-9])([,.]) ", r"\1 \2 ")
+        split = pc.split_pattern(clean, " ")
+        words = split.flatten().dictionary_encode()
+        known = self.words.get
+        ids = [known(w) or self._word(w) for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        codes = words.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], counts)
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return np.frombuffer(b"".join(ids), "<u4")[places], ends[bounds]
+
+    def documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text, in bounded memory."""
+        sizes = pc.binary_length(texts).to_numpy()
+        first = 0
+        while first < len(texts):
+            if sizes[first] > CHUNK:
+                yield np.concatenate([self.encode(pa.array([part]))[0] for part in _parts(texts[first].as_py())])
+                first += 1
+                continue
+            last = first + max(1, int(np.searchsorted(np.cumsum(sizes[first:]), CHUNK, "right")))
+            ids, bounds = self.encode(texts[first:last])
+            yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+            first = last
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A very long text in parts that end at spaces."""
+    at = 0
+    while at < len(text):
+        end = text.find(" ", at + CHUNK // 4)
+        end = len(text) if end < 0 else end
+        yield text[at:end]
+        at = end
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     """Pieces of each text, numbered per length within the task."""
     tokenizer, task = WordTokenizer(path), TaskContext.get().partitionId()
     seen = [0] * (SEQUENCE + 1)
-    end = np.array([END_ID], "<u4").tobytes()
+    end = np.array([END_ID], "<u4")
     for batch in batches:
         rows: list[tuple] = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = tokenizer.ids(text.as_py() or "") + end
-            for piece, start in enumerate(range(0, len(ids), 4 * SEQUENCE)):
-                part = ids[start : start + 4 * SEQUENCE]
-                n = len(part) // 4
-                rows.append((doc_id, piece, start // 4, n, zlib.crc32(part), task, seen[n], part if keep_ids else None))
+        texts = pc.fill_null(batch.column("text"), "")
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.documents(texts)):
+            ids = np.concatenate([ids, end])
+            for piece, start in enumerate(range(0, len(ids), SEQUENCE)):
+                part = ids[start : start + SEQUENCE]
+                n = len(part)
+                rows.append(
+                    (doc_id, piece, start, n, zlib.crc32(part), task, seen[n], part.tobytes() if keep_ids else None)
+                )
                 seen[n] += 1
         columns = list(zip(*rows)) or [()] * 8
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
