@@ -37,8 +37,10 @@ BANDS, BAND = 24, 4
 REGISTERS = BANDS * BAND
 #: SetSketch parameters: base, rate and largest register value.
 BASE, RATE, LARGEST = 1.001, 20.0, 65534
-#: Estimates this far below the threshold are not confirmed: six standard deviations.
-MARGIN = 0.25
+#: Estimates this far below the threshold are not confirmed: five standard deviations.
+MARGIN = 0.2
+#: Rows of a bucket that meet in one task at a time.
+BLOCK = 512
 #: Bytes of text that a task hashes at a time.
 CHUNK = 4_000_000
 
@@ -185,7 +187,10 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined = b"".join(batch.column("registers").to_pylist())
         keys = _mix(np.frombuffer(joined, "<u8").reshape(-1, BANDS) + band).astype(np.int64)
         rows = np.repeat(np.arange(batch.num_rows), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), batch.column("node").take(pa.array(rows))], ["key", "node"])
+        bands = np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.ravel()), pa.array(bands), batch.column("node").take(pa.array(rows))], ["key", "band", "node"]
+        )
 
 
 def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -216,6 +221,55 @@ def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def _bucket_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each (key, i, j) in turn, from rows sorted by them."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        ids = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("key", "i", "j")])
+        cuts = np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(0)) + 1
+        for a, b in zip([0, *cuts[:-1]], cuts):
+            yield table.slice(a, b - a)
+        rest = table.slice(cuts[-1] if len(cuts) else 0)
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _across(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between classes of different components in one bucket, checked
+    on their full sets; one for each class and component it links to."""
+    for rows in _bucket_blocks(batches):
+        column = lambda name: rows.column(name).combine_chunks()
+        nodes, own, band = column("node").to_pylist(), column("own").to_numpy(), rows.column("band")[0].as_py()
+        sketches = np.frombuffer(b"".join(column("registers").to_pylist()), "<u8").reshape(-1, BANDS)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        roots = pc.index_in(column("root"), pc.unique(column("root"))).to_numpy()
+        counts = np.bincount(roots)
+        # Nothing is compared inside the largest component, which may hold nearly all rows.
+        order = np.argsort(roots == counts.argmax(), kind="stable")
+        found = []
+        for at, i in enumerate(order[: len(order) - counts.max()]):
+            others = order[at + 1 :]
+            others = others[(roots[others] != roots[i]) & ((own[others] != own[i]) | (own.min() == own.max()))]
+            near = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+            others = others[near]
+            # A pair that shares several buckets is compared in the first of them.
+            others = others[(sketches[others] == sketches[i]).argmax(1) == band]
+            if not len(others):
+                continue
+            values = np.concatenate([sets[k] for k in others])
+            hits = sets[i][np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)] == values
+            both = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            linked = others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
+            _, first = np.unique(roots[linked], return_index=True)
+            found += [(nodes[i], nodes[k]) for k in linked[first]]
+        if found:
+            a, b = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The set of each text that still has the digest it is wanted for."""
     shingler = Shingler(words)
@@ -244,7 +298,7 @@ class _Confirmer:
     """Confirms candidate pairs (a, b) of classes on their full sets."""
 
     def __init__(self, docs: DataFrame, classes: DataFrame, wanted: DataFrame, words: int, percent: int):
-        self.percent = percent
+        self.percent, self.least = percent, percent / 100 - MARGIN
         self.sketches = classes.select("node", "n_shingles", "registers")
         of = classes.join(wanted, "node", "left_semi").select("node", F.col("first_doc").alias("_doc"))
         texts = docs.join(of, F.col("doc_id").eqNullSafe(F.col("_doc"))).select("node", "text")
@@ -252,15 +306,44 @@ class _Confirmer:
         self.sets = materialize(sets.dropDuplicates(["node"]), "shingle_sets")
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        side = lambda table, x, names: table.select(*[F.col(c).alias(n) for c, n in zip(table.columns, [x, *names])])
-        sketched = pairs.join(side(self.sketches, "a", ["na", "ra"]), "a").join(side(self.sketches, "b", ["nb", "rb"]), "b")
-        least = self.percent / 100 - MARGIN
-        likely = sketched.mapInArrow(lambda b: _likely(b, least), "a binary, b binary")
-        full = likely.join(side(self.sets, "a", ["sa"]), "a").join(side(self.sets, "b", ["sb"]), "b")
+        """The pairs whose sketches, then sets, are near enough."""
+        sketched = _with_sides(pairs, self.sketches, ["n", "r"])
+        least = self.least
+        return self.confirm(sketched.mapInArrow(lambda b: _likely(b, least), "a binary, b binary"))
+
+    def links_across(self, mixed: DataFrame) -> DataFrame:
+        """All links between different components of a bucket, from rows of
+        (key, band, node, root).  A bucket is compared in blocks of bounded size."""
+        blocks = mixed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+        own = F.pmod(F.xxhash64("node"), F.col("n")).cast("int")
+        other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+        rows = (
+            mixed.join(self.sketches.select("node", "registers"), "node")
+            .join(self.sets, "node")
+            .join(blocks, "key")
+            .select("*", own.alias("own"), other.alias("other"))
+            .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+            .select("key", "i", "j", "own", "band", "node", "root", "registers", "shingles")
+        )
         percent = self.percent
+        near = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+        return near.mapInArrow(lambda b: _across(b, percent), "a binary, b binary")
+
+    def confirm(self, likely: DataFrame) -> DataFrame:
+        percent = self.percent
+        full = _with_sides(likely, self.sets, ["s"])
         return full.mapInArrow(lambda b: _confirmed(b, percent), "a binary, b binary")
 
 
+def _with_sides(pairs: DataFrame, table: DataFrame, names: list[str]) -> DataFrame:
+    """Join a table by its first column to both sides of the pairs; names
+    get the side's letter."""
+    for side in ("a", "b"):
+        named = [F.col(c).alias(n) for c, n in zip(table.columns, [side, *[n + side for n in names]])]
+        pairs = pairs.join(table.select(*named), side)
+    return pairs
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
     component_id (the smallest doc_id that links reach, itself included) and
@@ -284,7 +367,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ),
         "classes",
     )
-    banded = classes.select("node", "registers").mapInArrow(_band_keys, "key long, node binary")
+    banded = classes.select("node", "registers").mapInArrow(_band_keys, "key long, band int, node binary")
     banded = materialize(banded, "bands")
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     buckets = materialize(banded.join(shared, "key"), "buckets")
@@ -301,10 +384,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         stars = links if roots is None else links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = components(stars)
     # What is left across components in one bucket, all of it.
-    mixed = _mixed(buckets, roots)
-    other = mixed.select("key", F.col("node").alias("node2"), F.col("root").alias("root2"))
-    rest = mixed.join(other, "key").where(F.col("root") < F.col("root2"))
-    links = confirmer.links(_ordered(rest, "node", "node2"))
+    links = confirmer.links_across(_mixed(buckets, roots))
     roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     rooted = classes.select("node", "first_doc").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -318,10 +398,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _mixed(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """(key, node, root) of buckets that hold more than one component."""
+    """(key, band, node, root) of buckets that hold more than one component."""
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-    return materialize(placed.join(several.select("key"), "key").select("key", "node", "root"), "mixed_buckets")
+    # The only pair of a bucket of two was compared in the first round.
+    several = (
+        placed.groupBy("key")
+        .agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .where("lo != hi and n > 2")
+    )
+    return materialize(placed.join(several.select("key"), "key").select("key", "band", "node", "root"), "mixed_buckets")
 
 
 def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
