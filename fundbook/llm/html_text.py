@@ -46,6 +46,13 @@ INPUTS = PATH_SLOTS + WORD_SLOTS + PLAIN
 HIDDEN = 16
 
 
+@functools.lru_cache(10_000)
+def _marks(name: str, attributes: str) -> tuple[str, ...]:
+    """A tag's name, and the words of its classes and ids."""
+    named = " ".join(x for m in _NAMED.findall(attributes.lower()) for x in m)
+    return (f"<{name}>", *re.findall("[a-z]+", named))
+
+
 def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     """(text, tag path, characters inside links) of each leaf block with text."""
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -53,7 +60,10 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
 
     def close() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(pieces)).split())
+        if not pieces:
+            return
+        raw = "".join(pieces)
+        text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
         if text:
             blocks.append((text, tuple(x for _, marks in stack for x in marks), linked))
         pieces.clear()
@@ -81,28 +91,40 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
             if open_at is not None and (token[2] or all(s[0] in SIBLINGS for s in stack[open_at:])):
                 del stack[open_at:]
         if not token[2] and name not in VOID:
-            marks = re.split(r"[^a-z]+", " ".join(x for m in _NAMED.findall(token[4].lower()) for x in m))
-            stack.append((name, (f"<{name}>", *[m for m in marks if m])))
+            stack.append((name, _marks(name, token[4])))
     pieces.append(page[at:])
     close()
     return blocks
 
 
 @functools.lru_cache(100_000)
-def _slot(word: str, slots: int) -> int:
-    return zlib.crc32(word.encode()) % slots
+def _word_slot(word: str) -> int:
+    return PATH_SLOTS + zlib.crc32(word.encode()) % WORD_SLOTS
+
+
+@functools.lru_cache(10_000)
+def _path_slots(path: tuple[str, ...]) -> list[int]:
+    return sorted({zlib.crc32(mark.encode()) % PATH_SLOTS for mark in path})
 
 
 def features(blocks: list[tuple[str, tuple[str, ...], int]]) -> np.ndarray:
-    """One row per block: hashed path, hashed words, and lengths."""
+    """One row per block: hashed path, hashed words, and lengths.
+
+    Words tell menus and notices apart; of a long block the first and last
+    ones are enough for that, and its length says the rest."""
     x = np.zeros((len(blocks), INPUTS), np.float32)
-    for row, (text, path, linked) in zip(x, blocks):
-        row[[_slot(mark, PATH_SLOTS) for mark in set(path)]] = 1
-        # Words tell menus and notices apart; the first and last are enough for that in a long block.
-        words = text.lower().split()
-        for word in words if len(words) <= 40 else words[:20] + words[-20:]:
-            row[PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1 / min(len(words), 40)
-        row[-PLAIN:] = len(words) ** 0.5 / 10, linked / max(len(text), linked, 1), text[-1] in ".!?:…", 1
+    at, slots, shares, plain = [], [], [], []
+    for k, (text, path, linked) in enumerate(blocks):
+        ends = text if len(text) <= 160 else text[:80] + " " + text[-80:]
+        words = ends.lower().split()
+        found = [_word_slot(w) for w in words]
+        marks = _path_slots(path)
+        at += [k] * (len(found) + len(marks))
+        slots += found + marks
+        shares += [1 / len(found)] * len(found) + [1] * len(marks)
+        plain.append((len(text) ** 0.5 / 25, linked / max(len(text), linked, 1), text[-1] in ".!?:…", 1))
+    np.add.at(x, (at, slots), np.array(shares, np.float32))
+    x[:, -PLAIN:] = plain
     return x
 
 
