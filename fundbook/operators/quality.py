@@ -20,7 +20,7 @@ SHIFT_SLOTS = ["11am to 1pm", "1pm to 3pm", "3pm to 5pm", "Other"]
 
 # An email: one '@', a non-empty local part, and a domain with a dot that
 # is neither its first nor its last character; no white space anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:

@@ -6,7 +6,6 @@
   sums inside groups, spread over all tasks even for a very large group
 * :func:`latest_per_key` / :func:`first_per_key`   one row per key by an
   ordering column, as a partial (map-side combined) aggregation
-* :func:`broadcast_if_small`   broadcast a side only after checking its size
 * :func:`lookup_by_key`   fetch rows for a whole table of keys (semi join)
 * :func:`with_total_row`   append a labelled total row, even to empty input
 * :func:`attach_summary`   add a one-row aggregate's columns to every row
@@ -22,31 +21,6 @@ from pyspark.sql import functions as F
 from fundbook.functions.collation import name_key
 from fundbook.sources.storage import materialize
 
-# Upper bound on rows for a side that may be broadcast to every executor.
-# The catalog and the roster stay far below it; a side above it is joined
-# by shuffle instead, and adaptive execution may still broadcast it once
-# its real size is known.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a small reference
-    table; beyond the bound the plan falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def range_partitions(spark) -> int:
-    """Number of range partitions for a distributed sort: the shuffle
-    partition setting, but no more than the cluster's task slots, so a
-    small result is not cut into hundreds of near-empty tasks."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
-
-
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order``, which must be total.
 
@@ -59,9 +33,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     counts -- one row per partition -- give each partition its offset,
     which is broadcast back.
     """
-    n_parts = range_partitions(df.sparkSession)
     ordered = (
-        df.repartitionByRange(n_parts, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
@@ -187,13 +160,11 @@ def running_sum_within(
     locally, and each piece adds the totals of the same group's earlier
     pieces.  That carry comes from a small table with one row per piece.
     """
-    spark = df.sparkSession
-    n_parts = range_partitions(spark)
     sort = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(o).asc() for o in order]]
     values = {f"_v_{name}": expr for name, expr in sums.items()}
     placed = materialize(
         df.withColumns(values)
-        .repartitionByRange(n_parts, *sort)
+        .repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()),

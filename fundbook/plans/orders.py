@@ -11,7 +11,7 @@ from fundbook.sources.tables import Tables
 # Default payment link parts: the payment page, the note text put before
 # the seller's name (already URL-encoded) and the payee handle.  Shops pass
 # their own.
-PAYMENT_BASE_URL = "https://account.venmo.com/pay"
+PAYMENT_BASE_URL = "https://pay.example.com/pay"
 PAYMENT_NOTE_PREFIX = "Fundraiser%20order%20for%20"
 PAYMENT_RECIPIENT = "shop"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundbook.functions.dates import SHOP_ZONE
-from fundbook.operators.relational import number_rows, range_partitions
+from fundbook.operators.relational import number_rows
 
 _WRITE_OPTIONS = {
     "header": "false",
@@ -43,6 +43,8 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # Else a carriage return inside a field is taken for a line's end.
+    "lineSep": "\n",
 }
 
 
@@ -63,8 +65,7 @@ def write_ordered_csv(rows: DataFrame, position: str, header: Sequence[str], col
     head = spark.createDataFrame([(0, *header)], [position, *columns])
     body = rows.select(F.col(position).cast("bigint"), *[F.col(c).cast("string") for c in columns])
     both = head.select(F.col(position).cast("bigint"), *[F.col(c).cast("string") for c in columns]).unionByName(body)
-    n_parts = range_partitions(spark)
-    ordered = both.repartitionByRange(n_parts, F.col(position)).sortWithinPartitions(F.col(position))
+    ordered = both.repartitionByRange(F.col(position)).sortWithinPartitions(F.col(position))
     writer = ordered.drop(position).write.mode("errorifexists")
     for key, value in _WRITE_OPTIONS.items():
         writer = writer.option(key, value)
