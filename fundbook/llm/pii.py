@@ -26,7 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 # The leading group of each pattern starts a match only where a run of its
 # characters starts (or the last match ended), which finds the same matches
 # without searching a long run again from each of its characters.
-_LOCAL, _OCTET = "[A-Za-z0-9._%+-]", r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_LOCAL, _OCTET = "[A-Za-z0-9._%+-]", r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"

@@ -62,11 +62,11 @@ def test_url_parts_rules_and_classifier(spark):
 
 def test_personal_data_spans_and_redaction(spark):
     # Addresses and numbers made up for the test.
-    texts = ["to a@b.c_d@e.fg, 1.2.3.4.5 or 999.1.1.1", "call (555) 010-4477 or +1 (555) 010-4477", "order 555-010-4477", None, "", "9" * 60000 + " " + "a" * 60000 + "@b" + ".c" * 40000]
+    texts = ["to a@b.c_d@e.fg, 1.2.3.4.5 or 999.1.1.1 or 10.0.0.01", "call (555) 010-4477 or +1 (555) 010-4477", "order 555-010-4477", None, "", "9" * 60000 + " " + "a" * 60000 + "@b" + ".c" * 40000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = pii.find_pii(docs, pii.train_pii_model(pii.labelled_candidates(spark)))
     rows = found.select(spans_text(F.col("base_pii")).alias("base"), spans_text(F.col("pii")).alias("every"), pii.redact(F.col("text"), F.col("pii")).alias("clean")).collect()
-    assert [r.base for r in rows] == ["email:3:8,email:8:15,ip:17:24", "phone:23:40", "", "", "", "email:60001:200003"]
+    assert [r.base for r in rows] == ["email:3:8,email:8:15,ip:17:24,ip:43:52", "phone:23:40", "", "", "", "email:60001:200003"]
     assert rows[1].every == "phone:5:19,phone:23:40" and rows[1].clean == "call [PHONE] or [PHONE]"
     assert rows[2].clean == texts[2] and rows[3].clean is None
 
