@@ -80,4 +80,9 @@ JOBS = {
     "live_slot_totals_stream": streams.live_slot_totals_stream,
     "live_seller_sales_stream": streams.live_seller_sales_stream,
     "order_status_stream": streams.order_status_stream,
+    "seller_channel_mix": sellers.seller_channel_mix,
+    "daily_cash_flow": sellers.daily_cash_flow,
+    "stock_timeline": stock.stock_timeline,
+    "unpaid_balances": orders.unpaid_balances,
+    "ledger_entry_lookup": changes.ledger_entry_lookup,
 }

@@ -396,3 +396,25 @@ def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     heads = orders.withColumnRenamed("id", "_header_id")
     joined = items.join(heads, items["order_id"] == heads["_header_id"], "left")
     return joined.withColumn("has_order", F.col("_header_id").isNotNull()).drop("_header_id")
+
+
+def unpaid_balances(orders: DataFrame) -> DataFrame:
+    """Collection list: per seller and buyer, the unpaid active orders with
+    their count, sum, earliest date and ids.  A buyer is the order's e-mail
+    address, or the customer's name without one, trimmed and in lower case."""
+    unpaid = active_orders(orders).filter(~status_is("status", "Paid"))
+    cleaned = lambda c: F.nullif(F.lower(strip_chars(c, FORM_TRIM_CHARS)), F.lit(""))
+    spellings = unpaid.select(F.col("scout_name").alias("_spelling"), name_key("scout_name").alias("_k")).distinct()
+    shown = spellings.groupBy("_k").agg(shown_spelling("_spelling").alias("scout_name"))
+    sellers = spellings.join(shown, spellings["_k"].eqNullSafe(shown["_k"])).select("_spelling", "scout_name")
+    rows = unpaid.withColumnRenamed("scout_name", "_seller")
+    return (
+        rows.join(sellers, rows["_seller"].eqNullSafe(sellers["_spelling"]))
+        .groupBy("scout_name", F.coalesce(cleaned("email"), cleaned("customer_name")).alias("buyer"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            sum_money("total_amount").alias("amount_due"),
+            F.min("order_date").alias("oldest_order"),
+            F.sort_array(F.collect_list("id")).alias("order_ids"),
+        )
+    )

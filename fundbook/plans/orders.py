@@ -253,3 +253,23 @@ SELECT CAST(row_number() OVER (ORDER BY order_date DESC NULLS LAST, id) AS BIGIN
        label, line_count, units, lower(status) <> 'paid' AND (line_count > 1 OR units > 1) AS can_split, lines
 FROM a
 """
+
+
+def unpaid_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which buyers still owe each seller money, and for which orders."""
+    return ops.unpaid_balances(Tables(spark, tables_dir).shop_orders)
+
+
+# Reference SQL (DuckDB) for the collection list.
+_TRIMMED = "nullif(lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13))), '')"
+UNPAID_BALANCES_SQL = f"""
+WITH unpaid AS (
+  SELECT *, lower(strip_accents(scout_name)) AS k,
+         coalesce({_TRIMMED.format(c="email")}, {_TRIMMED.format(c="customer_name")}) AS buyer
+  FROM shop_orders WHERE lower(status) NOT IN ('paid', 'cancelled')
+), named AS (SELECT *, min(scout_name) OVER (PARTITION BY k) AS shown FROM unpaid)
+SELECT shown AS scout_name, buyer, count(*) AS order_count,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS amount_due,
+       min(order_date) AS oldest_order, list(id ORDER BY id) AS order_ids
+FROM named GROUP BY shown, buyer
+"""

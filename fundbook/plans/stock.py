@@ -177,3 +177,32 @@ LEFT JOIN latest l ON l.k = lower(strip_accents(s.product_name))
 LEFT JOIN costs c ON c.k IS NOT DISTINCT FROM lower(strip_accents(s.product_name))
 WHERE s.band IN ('low', 'out')
 """
+
+
+def stock_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running stock of every purchased product by date."""
+    t = Tables(spark, tables_dir)
+    return ops.stock_timeline(t.purchases, t.shift_sales, t.order_items, t.shop_orders, t.products)
+
+
+# Reference SQL (DuckDB) for the running stock.
+STOCK_TIMELINE_SQL = """
+WITH moves AS (
+  SELECT lower(strip_accents(product_name)) AS k, purchase_date AS day, qty_purchased AS b, 0 AS s, 0 AS o FROM purchases
+  UNION ALL
+  SELECT lower(strip_accents(product_name)), shift_date, 0, qty_sold, 0 FROM shift_sales WHERE product_name IS NOT NULL
+  UNION ALL
+  SELECT lower(strip_accents(p.internal_name)), CAST(timezone('America/Los_Angeles', timezone('UTC', order_date)) AS DATE), 0, 0, i.quantity
+  FROM order_items i JOIN shop_orders o ON o.id = i.order_id AND lower(o.status) <> 'cancelled'
+  JOIN products p ON lower(strip_accents(p.name)) = lower(strip_accents(i.product_name)) WHERE p.internal_name IS NOT NULL
+), names AS (
+  SELECT lower(strip_accents(product_name)) AS k, min(product_name) AS product_name FROM purchases GROUP BY 1
+), days AS (
+  SELECT n.product_name, day, coalesce(sum(b), 0) AS bought, coalesce(sum(s), 0) AS booth, coalesce(sum(o), 0) AS online
+  FROM moves m JOIN names n ON m.k IS NOT DISTINCT FROM n.k GROUP BY 1, 2
+)
+SELECT product_name, day, CAST(bought AS BIGINT) AS bought, CAST(booth AS BIGINT) AS booth_sold,
+       CAST(online AS BIGINT) AS online_sold,
+       CAST(sum(bought - booth - online) OVER (PARTITION BY product_name ORDER BY day NULLS FIRST) AS BIGINT) AS balance
+FROM days
+"""

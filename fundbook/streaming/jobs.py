@@ -4,10 +4,11 @@ seller sales and live order status.
 Every job reads a table as a stream of appended files with its declared
 schema, keeps its state in a checkpoint under the job's folder, and writes
 each micro-batch's changed rows with ``foreachBatch`` into a new folder
-named after the batch id and the attempt.  A batch replayed after a
-restart writes the same rows again under a new attempt; readers keep one
-attempt per batch, so the output counts every batch exactly once although
-the sink is plain Parquet and nothing is overwritten.  The current result
+named after the batch id and the attempt.  A finished attempt is then
+recorded in one small file.  A batch replayed after a restart writes the
+same rows again under a new attempt; readers keep one finished attempt per
+batch, so the output counts every batch exactly once although the sink is
+plain Parquet and nothing is overwritten.  The current result
 is the newest row per key across batches.
 
 State stores need binary-stable keys, so streams keep per-key state by the
@@ -60,11 +61,14 @@ def _batch_writer(folder: str):
     """foreachBatch sink: every write of a micro-batch goes to a new
     ``batch=<id>/attempt=<time>`` folder and nothing is ever overwritten.
     A batch replayed after a restart produces the same rows again, and
-    readers keep only its newest complete attempt."""
+    readers keep only its newest finished attempt: one recorded under
+    ``<folder>-finished`` after all of its files were in place."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
         batch.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={attempt}")
+        done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"))
+        done.coalesce(1).write.mode("append").parquet(f"{folder}-finished")
 
     return write
 
@@ -105,9 +109,10 @@ def _drain(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
 
 def _emits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Rows written by the stream's micro-batches, each batch once (its
-    newest attempt), with the batch id as ``_batch``."""
+    newest finished attempt), with the batch id as ``_batch``."""
     raw = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{folder}/emits")
-    newest = raw.groupBy(F.col("batch").alias("_b")).agg(F.max("attempt").alias("_a"))
+    finished = spark.read.schema("batch bigint, attempt string").parquet(f"{folder}/emits-finished")
+    newest = finished.groupBy(F.col("batch").alias("_b")).agg(F.max("attempt").alias("_a"))
     kept = raw.join(newest, (raw["batch"] == newest["_b"]) & (raw["attempt"] == newest["_a"]), "left_semi")
     return kept.withColumnRenamed("batch", "_batch").drop("attempt")
 
@@ -281,25 +286,26 @@ def live_seller_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str
 STATUS_EMIT_SCHEMA = "id bigint, status string, last_seq bigint"
 
 
-def start_order_status(changes: DataFrame, orders: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
-    """Start keeping the latest status request per existing order; requests
-    may arrive out of seq order."""
-    known = orders.select(F.col("id").alias("_oid"))
-    valid = changes.join(known, changes["order_id"] == known["_oid"], "left_semi")
-    latest = valid.groupBy(F.col("order_id").alias("id")).agg(
+def start_order_status(changes: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the latest status request per order id, known or not;
+    requests may arrive out of seq order, and before their order."""
+    latest = changes.groupBy(F.col("order_id").alias("id")).agg(
         F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq")
     )
     return _start(latest, folder, "order_status", "update", available_now)
 
 
-def read_order_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _newest(_emits(spark, folder, STATUS_EMIT_SCHEMA), ["id"]).select("id", "status", "last_seq")
+def read_order_status(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
+    """The latest request of every order in ``orders`` that has one."""
+    newest = _newest(_emits(spark, folder, STATUS_EMIT_SCHEMA), ["id"]).select("id", "status", "last_seq")
+    return newest.join(orders.select("id"), "id", "left_semi")
 
 
 def order_status_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply order status requests as they arrive; the latest per order
-    wins.  Orders are the current order table, read as a static side."""
+    wins.  A request for an order that is not there yet waits for it: the
+    stream keeps it, and it counts once the order table holds the order."""
     folder = out_dir or run_dir(spark, "order_status_stream")
     changes = stream_table(spark, tables_dir, "status_changes")
-    _run(start_order_status(changes, Tables(spark, tables_dir).shop_orders, folder))
-    return read_order_status(spark, folder)
+    _run(start_order_status(changes, folder))
+    return read_order_status(spark, folder, Tables(spark, tables_dir).shop_orders)

@@ -63,6 +63,11 @@ CASES = [
     ("shift_history", shifts.shift_history, shifts.SHIFT_HISTORY_SQL),
     ("cart_update_replies", carts.cart_update_replies, carts.CART_UPDATE_REPLIES_SQL),
     ("abandoned_carts", carts.abandoned_carts, carts.ABANDONED_CARTS_SQL),
+    ("seller_channel_mix", sellers.seller_channel_mix, sellers.SELLER_CHANNEL_MIX_SQL),
+    ("daily_cash_flow", sellers.daily_cash_flow, sellers.DAILY_CASH_FLOW_SQL),
+    ("stock_timeline", stock.stock_timeline, stock.STOCK_TIMELINE_SQL),
+    ("unpaid_balances", orders.unpaid_balances, orders.UNPAID_BALANCES_SQL),
+    ("ledger_entry_lookup", changes.ledger_entry_lookup, changes.LEDGER_ENTRY_LOOKUP_SQL),
 ]
 
 

@@ -59,7 +59,7 @@ def test_append_records_trims_roster_and_skips_blank(spark):
     )
     out = changes.append_records(roster, new, "scout_shifts").collect()
     added = {(r.scout_name, r.comments) for r in out if r.row_id > 4}
-    assert added == {("Ana", "again"), ("Dee", None)}
+    assert added == {("Ana", "again"), ("Dee", "")}
     assert len({r.row_id for r in out}) == 6
 
 

@@ -72,6 +72,21 @@ def test_order_status_stream_out_of_order(spark, scratch):
     assert got == {1: ("Pending", 5), 2: ("Paid", 9)}
 
 
+def test_requests_wait_for_their_order(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    example.write_tables(spark, src)
+    reqs = example.frame(spark, "status_changes", [(1, 50, "Paid"), (2, 1, "Pending")])
+    reqs.coalesce(1).write.mode("append").parquet(f"{src}/status_changes.parquet")
+    assert [tuple(r) for r in jobs.order_status_stream(spark, src, out_dir=out).collect()] == [(1, "Pending", 2)]
+    late = example.frame(spark, "shop_orders").filter("id = 1").withColumn("id", F.lit(50).cast("bigint"))
+    late.coalesce(1).write.mode("append").parquet(f"{src}/shop_orders.parquet")
+    # an attempt that never finished is not read
+    half = spark.createDataFrame([(1, "Paid", 9)], jobs.STATUS_EMIT_SCHEMA)
+    half.write.parquet(f"{out}/emits/batch=0/attempt=9999")
+    got = {tuple(r) for r in jobs.order_status_stream(spark, src, out_dir=out).collect()}
+    assert got == {(1, "Pending", 2), (50, "Paid", 1)}
+
+
 def test_idle_carts_expire_when_asked(spark, scratch):
     import datetime as dt
     import time
