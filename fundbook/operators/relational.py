@@ -148,7 +148,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
 
 
 def running_sum_within(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: dict[str, Column]
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: dict[str, Column], keep_place: bool = False
 ) -> DataFrame:
     """Add running sums per group of ``keys`` in ``order`` (ascending,
     total within a group): each output column of ``sums`` holds the sum of
@@ -159,17 +159,22 @@ def running_sum_within(
     large group is cut into consecutive pieces.  Each piece is summed
     locally, and each piece adds the totals of the same group's earlier
     pieces.  That carry comes from a small table with one row per piece.
+
+    With ``keep_place`` the result keeps each row's place (``_part`` and
+    ``_row``).  Rows that have one are not sorted and stored again: their
+    places must follow ``keys`` and ``order`` already.
     """
     sort = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(o).asc() for o in order]]
     values = {f"_v_{name}": expr for name, expr in sums.items()}
-    placed = materialize(
-        df.withColumns(values)
-        .repartitionByRange(*sort)
-        .sortWithinPartitions(*sort)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id()),
-        "running",
-    )
+    placed = df.withColumns(values)
+    if "_row" not in df.columns:
+        placed = materialize(
+            placed.repartitionByRange(*sort)
+            .sortWithinPartitions(*sort)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id()),
+            "running",
+        )
     piece = Window.partitionBy("_part", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     local = placed.withColumns({f"_l_{name}": F.sum(f"_v_{name}").over(piece) for name in sums})
     totals = placed.groupBy("_part", *keys).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
@@ -184,6 +189,6 @@ def running_sum_within(
         cond = cond & local[k].eqNullSafe(carry[f"_ck_{k}"])
     joined = local.join(carry, cond, "inner")
     out = joined.withColumns({name: F.col(f"_l_{name}") + F.col(f"_c_{name}") for name in sums})
-    helper = ["_part", "_row", "_cp", *[f"_ck_{k}" for k in keys]]
+    helper = [*([] if keep_place else ["_part", "_row"]), "_cp", *[f"_ck_{k}" for k in keys]]
     helper += [f"_{p}_{name}" for name in sums for p in ("v", "l", "c")]
     return out.drop(*helper)
