@@ -99,9 +99,9 @@ def seller_sales_detail(items: DataFrame, orders: DataFrame) -> DataFrame:
     the effective unit price and group-start flags.
 
     Report order is seller (case and accents ignored, NULL first), order
-    date newest first, order id, line id.  The flags come from two small
-    aggregations -- the first line of each seller group and of each order
-    -- joined back by line id, so no window spans a whole seller.
+    date newest first, order id, line id.  Lines meet their orders once; the
+    flags come from the stored numbered rows, as the first position of each
+    seller and of each order, so no window spans a whole seller.
     """
     heads = orders.select(
         F.col("id").alias("order_id_h"),
@@ -138,31 +138,8 @@ def seller_sales_detail(items: DataFrame, orders: DataFrame) -> DataFrame:
         "subtotal",
         unit_price.alias("unit_price"),
     )
-    # Position of a line inside its seller group: date newest first (NULL
-    # last), then order id, then line id, as one comparable struct.
-    within = F.struct(
-        F.col("order_date").isNull().alias("a"),
-        (-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_date"))).alias("b"),
-        F.col("order_id").alias("c"),
-        F.col("item_id").alias("d"),
-    )
-    per_spelling = detail.groupBy("scout_name").agg(F.min(F.struct(within.alias("w"))).alias("_first"))
-    seller_first = per_spelling.groupBy(name_key("scout_name").alias("_s")).agg(
-        F.min("_first").alias("_first")
-    ).select(F.col("_first.w.d").alias("_first_item"), F.lit(True).alias("first_of_seller"))
-    order_first = detail.groupBy("order_id").agg(F.min("item_id").alias("_first_item")).select(
-        "_first_item", F.lit(True).alias("first_of_order")
-    )
-    flagged = (
-        detail.join(seller_first, detail["item_id"] == seller_first["_first_item"], "left")
-        .drop("_first_item")
-        .join(order_first, detail["item_id"] == order_first["_first_item"], "left")
-        .drop("_first_item")
-        .withColumn("first_of_seller", F.coalesce("first_of_seller", F.lit(False)))
-        .withColumn("first_of_order", F.coalesce("first_of_order", F.lit(False)))
-    )
     numbered = number_rows(
-        flagged,
+        detail,
         [
             name_key("scout_name").asc_nulls_first(),
             F.col("order_date").desc_nulls_last(),
@@ -170,7 +147,19 @@ def seller_sales_detail(items: DataFrame, orders: DataFrame) -> DataFrame:
             F.col("item_id").asc(),
         ],
     )
-    return numbered.select("position", *detail.columns, "first_of_seller", "first_of_order")
+    first = F.min("position").alias("_first")
+    per_spelling = numbered.groupBy("scout_name").agg(first)
+    of_seller = per_spelling.groupBy(name_key("scout_name").alias("_s")).agg(F.min("_first").alias("_seller_first"))
+    of_order = numbered.groupBy("order_id").agg(first).select(F.col("_first").alias("_order_first"))
+    flagged = numbered.join(of_seller, numbered["position"] == of_seller["_seller_first"], "left").join(
+        of_order, numbered["position"] == of_order["_order_first"], "left"
+    )
+    return flagged.select(
+        "position",
+        *detail.columns,
+        F.col("_seller_first").isNotNull().alias("first_of_seller"),
+        F.col("_order_first").isNotNull().alias("first_of_order"),
+    )
 
 
 def customer_order_lookup(checkouts: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

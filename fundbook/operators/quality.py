@@ -122,13 +122,12 @@ def key_violations(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     parts = []
     for name, df in (("shop_orders", orders), ("order_items", items), ("products", products)):
         counts = df.groupBy("id").agg(F.count(F.lit(1)).alias("occurrences"))
-        repeated = counts.filter(F.col("id").isNotNull() & (F.col("occurrences") > 1)).select(
-            F.lit(name).alias("table_name"), F.lit("repeated_id").alias("kind"), "id", "occurrences"
+        kind = F.when(F.col("id").isNull(), "null_id").otherwise("repeated_id")
+        parts.append(
+            counts.filter(F.col("id").isNull() | (F.col("occurrences") > 1)).select(
+                F.lit(name).alias("table_name"), kind.alias("kind"), "id", "occurrences"
+            )
         )
-        nulls = counts.filter(F.col("id").isNull()).select(
-            F.lit(name).alias("table_name"), F.lit("null_id").alias("kind"), "id", "occurrences"
-        )
-        parts += [repeated, nulls]
     ids = orders.select(F.col("id").alias("_oid"))
     orphans = items.filter(F.col("order_id").isNotNull()).join(
         ids, items["order_id"] == ids["_oid"], "left_anti"
