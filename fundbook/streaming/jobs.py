@@ -122,6 +122,10 @@ def _emits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Files of events per micro-batch.  A busy cart's events of one batch meet in
+#: one task, so a long backlog is taken in steps.
+BACKLOG_FILES = 32
+
 CART_EMIT_SCHEMA = "cart_id bigint, version bigint, product_id bigint, quantity bigint"
 
 
@@ -174,7 +178,7 @@ def cart_state_stream(
     tables_dir: str,
     out_dir: str | None = None,
     idle_timeout: _dt.timedelta | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = BACKLOG_FILES,
 ) -> DataFrame:
     """Keep every cart's contents current from the cart event stream; runs
     until the available events are drained and returns the current lines."""
