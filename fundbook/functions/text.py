@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 ENTRY_TRIM_CHARS = " \t\n\r\x00\x0b"
 # Characters stripped before form validation: spaces, tabs and line breaks.
 FORM_TRIM_CHARS = " \t\n\r"
+# Escaped characters, the ampersand first.
+HTML_ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#039;"))
 
 
 def _c(col: str | Column) -> Column:
@@ -45,11 +47,19 @@ def html_escape(col: str | Column) -> Column:
     NULL stays NULL.
     """
     out = _c(col)
-    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#039;")):
+    for raw, entity in HTML_ENTITIES:
         out = F.replace(out, F.lit(raw), F.lit(entity))
     return out
 
 
+def html_unescape(col: str | Column) -> Column:
+    """Undo :func:`html_escape` once."""
+    out = _c(col)
+    for raw, entity in reversed(HTML_ENTITIES):
+        out = F.replace(out, F.lit(entity), F.lit(raw))
+    return out
+
+
 def url_component(col: str | Column) -> Column:
     """Percent-encode text for a URL query value.
 

@@ -7,7 +7,7 @@ listed here because they also need the requests; call them from
 
 from __future__ import annotations
 
-from fundbook.plans import carts, changes, exports, orders, sellers, shifts, stock
+from fundbook.plans import carts, changes, cleanup, exports, orders, sellers, shifts, stock
 from fundbook.streaming import jobs as streams
 
 JOBS = {
@@ -85,4 +85,7 @@ JOBS = {
     "stock_timeline": stock.stock_timeline,
     "unpaid_balances": orders.unpaid_balances,
     "ledger_entry_lookup": changes.ledger_entry_lookup,
+    # repairs
+    "seller_name_cleanup": cleanup.seller_name_cleanup,
+    "restore_deleted_entries": cleanup.restore_deleted_entries,
 }

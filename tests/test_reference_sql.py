@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from fundbook.plans import carts, changes, exports, orders, sellers, shifts, stock
+from fundbook.plans import carts, changes, cleanup, exports, orders, sellers, shifts, stock
 
 CASES = [
     ("seller_payout_report", sellers.seller_payout_report, sellers.SELLER_PAYOUT_SQL),
@@ -68,6 +68,7 @@ CASES = [
     ("stock_timeline", stock.stock_timeline, stock.STOCK_TIMELINE_SQL),
     ("unpaid_balances", orders.unpaid_balances, orders.UNPAID_BALANCES_SQL),
     ("ledger_entry_lookup", changes.ledger_entry_lookup, changes.LEDGER_ENTRY_LOOKUP_SQL),
+    ("seller_name_cleanup", cleanup.seller_name_cleanup, cleanup.SELLER_NAME_CLEANUP_SQL),
 ]
 
 
