@@ -12,6 +12,8 @@ tasks; each block returns at most k rows for a query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,21 +21,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 PIVOTS = 32
-QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 1024
+QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 4096
 #: Candidates that a query scores at a time.
-STEP = 256
+STEP = 512
 
 FOUND = "query_id long, query_key long, vec_id long, score long"
 
 
-def _matrix(column: pa.ChunkedArray, n: int) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(n, -1).astype(float)
+def _matrix(column: pa.ChunkedArray | pa.ListArray, n: int) -> np.ndarray:
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return whole.flatten().to_numpy().reshape(n, -1).astype(float)
 
 
-def _pivot_distances(vector: Column, pivots: list[list[float]]) -> Column:
-    """Distances to the pivots, kept with the vector."""
-    square = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
-    return F.array(*[F.sqrt(square(vector, F.lit(np.array(p)))) for p in pivots])
+def _with_pivots(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each vector with its distances to the pivots."""
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        vectors = _matrix(batch.column("vector"), n)
+        squares = (vectors**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * vectors @ pivots.T
+        distances = np.sqrt(np.maximum(squares, 0))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(pivots)), pa.array(distances.ravel()))
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), lists], ["vec_id", "vector", "pivots"])
 
 
 def search_block(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -61,8 +71,11 @@ def search_block(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             if len(best) == k and bounds[order[at]] < best[-1]:
                 break
             step = order[at : at + STEP]
-            # Sums of whole numbers below 2**53 are exact.
-            best, best_ids = np.append(best, vectors[step] @ q), np.append(best_ids, ids[step])
+            scores = vectors[step] @ q  # sums of whole numbers below 2**53 are exact
+            if len(best) == k:
+                near = scores >= best[-1]
+                step, scores = step[near], scores[near]
+            best, best_ids = np.append(best, scores), np.append(best_ids, ids[step])
             top = np.lexsort((best_ids, -best))[:k]
             best, best_ids = best[top], best_ids[top]
         found.append((np.full(len(best), query_id), np.full(len(best), key), best_ids, best.astype(np.int64)))
@@ -85,8 +98,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVOTS
     dims, found = rows.groupBy(F.size("vector").alias("dim")).count().collect(), []  # a row per vector length
     for dim, n in dims:
         same = rows.where(F.size("vector") == dim)
-        chosen = [r.vector for r in same.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots).collect()]
-        table = same.withColumn("pivots", _pivot_distances(F.col("vector"), chosen))
+        chosen = np.array([r.vector for r in same.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots).collect()], float)
+        table = same.mapInArrow(lambda b, p=chosen: _with_pivots(b, p), "vec_id long, vector array<double>, pivots array<double>")
         queries = table.where(is_query).distinct().withColumn("query_key", F.xxhash64("vector"))
         q_blocks, c_blocks = (max(1, -(-count // size)) for count, size in ((queries.count(), QUERY_BLOCK), (n, CANDIDATE_BLOCK)))
         block = lambda blocks: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
