@@ -5,13 +5,15 @@ Strict patterns give base spans, which always count.  Loose patterns then
 propose further candidates: numbers grouped like a phone or card number but
 without prefix or valid check digit, and addresses spelled out against
 harvesters.  Gradient-boosted trees, trained with Spark ML on a small
-labelled table, score each candidate by its format and its context.  The
-trees become one column expression, so documents pass through a projection
+labelled table, score each candidate by its format and its context.  Held-out
+labelled candidates set the score from which a candidate of each kind counts.
+The trees become one column expression, so documents pass through a projection
 without user functions.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -77,14 +79,24 @@ def base_spans(text: Column) -> Column:
 #: Words before a number that speak for or against personal data.
 PHONE_WORDS = r"(?i)(?:phone|tel|call|fax|mobile|cell|text|dial)[a-z]*[.: ]*$"
 CARD_WORDS = r"(?i)(?:card|visa|amex|credit|debit|payment|account)[a-z]*[.: ]*$"
+EMAIL_WORDS = r"(?i)(?:mail|write|contact|reach)[a-z]*(?:\x20(?:to|me|us|is))?[.: ]*$"
 OTHER_WORDS = r"(?i)(?:order|invoice|isbn|issn|version|serial|part|item|ref|id|no|number|sku|patent|build)[.:# ]*$"
 
+#: How a spelled-out address ends, and a sentence with "at" and "dot" rarely does.
+TOP_DOMAIN = (
+    r"(?i)[^a-z](?:com|net|org|edu|gov|mil|int|info|biz|name|pro|app|dev|xyz|online|site|shop|store|tech|cloud|blog|email"
+    r"|(?!am|an|as|at|be|by|do|go|he|if|in|is|it|me|my|no|of|on|or|so|to|up|us|we)[a-z]{2})$"
+)
+
 #: What the trees read from a candidate span.
 FEATURES = {
     "digits": lambda s: F.length(_digits(s["text"])).cast("double"),
     "separators": lambda s: F.regexp_count(s["text"], F.lit(r"[\x20().-]")).cast("double"),
+    "check_digit": lambda s: ((F.length(_digits(s["text"])) >= 13) & luhn(s["text"])).cast("double"),
     "spelled": lambda s: s["text"].rlike("(?i)dot").cast("double"),
     "bracketed": lambda s: s["text"].rlike(r"[\[(]").cast("double"),
+    "top_domain": lambda s: s["text"].rlike(TOP_DOMAIN).cast("double"),
+    "email_word": lambda s: s["before"].rlike(EMAIL_WORDS).cast("double"),
     "phone_word": lambda s: s["before"].rlike(PHONE_WORDS).cast("double"),
     "card_word": lambda s: s["before"].rlike(CARD_WORDS).cast("double"),
     "other_word": lambda s: s["before"].rlike(OTHER_WORDS).cast("double"),
@@ -95,32 +107,73 @@ FEATURES = {
 }
 
 #: The labelled table: made-up contexts and formats with label 1 (personal) or 0.  {} is the number.
+#: A card number with a wrong check digit counts if it is grouped like one or called a card, ten digits in a row if
+#: they are called a phone number.
 EXAMPLES = (
-    (1, ("call {} today", "phone: {}.", "and {} the", "Fax {}", "text {} now"), ("(555) 010-4477", "555-010-4477", "555.010.4477")),
-    (1, ("my card {} expires", "and {} the", "Visa {}.", "it was {} then", "{}"), ("5105 1051 0510 5101", "5105105105105101", "5105-1051-0510-5101")),
-    (1, ("write to {}.", "contact {} or", "and {} the"), ("jane (at) example (dot) org", "jane[at]example[dot]org", "jane at example dot org")),
+    (1, ("call {} today", "phone: {}.", "Fax {}", "text {} now"), ("(555) 010-4477", "555-010-4477", "555.010.4477", "5550104477")),
+    (1, ("and {} the", "it was {} then", "{}"), ("(555) 010-4477", "555-010-4477", "555.010.4477")),
+    (1, ("my card {} expires", "Visa {}.", "credit card: {}"), ("5105 1051 0510 5101", "5105105105105101", "5105-1051-0510-5101")),
+    (1, ("and {} the", "it was {} then", "{}"), ("5105 1051 0510 5101", "5105-1051-0510-5101")),
+    (1, ("and {} the", "12 {} 17", "3 {} 9", "and 7; {}"), ("4111 1111 1111 1111", "4111111111111111")),
+    (1, ("write to {}.", "contact {} or", "and {} the"), ("jane (at) example (dot) org", "jane[at]example[dot]museum", "jane at example dot org")),
+    (1, ("write to {}.", "contact {} or", "e-mail: {}"), ("jane at example dot museum", "jane at example dot us")),
     (0, ("order {} was", "invoice {}.", "part no. {}", "id: {}", "serial {}"), ("5550104477", "555-010-4477", "5105105105105101", "555 010 4477")),
     (0, ("12 {} 17", "4.5, {}, 88", "3 {} 9", "and 7; {}"), ("5550104477", "555 010 4477", "5105 1051 0510 5101", "5105105105105101")),
-    (0, ("and {} the", "it was {} then", "{}"), ("5550104477",)),
+    (0, ("and {} the", "it was {} then", "{}"), ("5550104477", "5105105105105101")),
+    (0, ("we {} it", "they {} them", "{}"), ("look at every dot under", "stop at one dot in")),
+)
+
+#: Labelled likewise, in other words and numbers: the trees aren't fitted on these, they set the thresholds.
+HELD_OUT = (
+    (1, ("dial {} after", "Mobile: {}", "her cell {},"), ("(555) 019-2836", "555-019-2836", "555 019 2836", "5550192836")),
+    (1, ("with {} on", "from {} to", "| {} |"), ("(555) 019-2836", "555-019-2836", "555.019.2836")),
+    (1, ("debit card {} was", "Amex: {}", "payment {} by"), ("6011 0009 9013 9425", "6011000990139425", "3782-8224-6310-006")),
+    (1, ("with {} on", "from {} to", "| {} |"), ("6011 0009 9013 9425", "6011-0009-9013-9425")),
+    (1, ("with {} on", "88, 5 {} 3", "{} 42"), ("5555 5555 5555 4444", "5555555555554444", "378282246310005")),
+    (1, ("with {} on", "reach me: {}", "| {} |"), ("sam.b (at) example (dot) net", "sam[at]example[dot]travel", "sam at example dot com", "sam at example dot de")),
+    (1, ("mail {} for", "reach {}."), ("sam at example dot travel", "sam at example dot it")),
+    (0, ("ISBN {}", "sku {} is", "version {},", "build: {}"), ("5550192836", "555-019-2836", "6011000990139425", "555 019 2836")),
+    (0, ("88, 5 {} 3", "{} 42", "1; {}; 2"), ("5550192836", "555 019 2836", "6011 0009 9013 9425", "6011000990139425")),
+    (0, ("with {} on", "from {} to", "| {} |"), ("5550192836", "6011000990139425", "378282246310006")),
+    (0, ("I {} all", "you {} again", "{}"), ("point at the dot above", "meet at this dot on")),
 )
 
-#: Of the trees' probability; candidates below it stay as they are.
-THRESHOLD = 0.5
+#: Of the held-out candidates that a kind's threshold selects, at least this share is personal data.
+PRECISION = 0.95
+
+
+@dataclass(frozen=True)
+class PiiModel:
+    """Fitted trees, and the least probability that counts for each kind of candidate."""
+
+    trees: GBTClassificationModel
+    thresholds: dict[str, float]
 
 
 def labelled_candidates(spark: SparkSession) -> DataFrame:
-    """Features and labels of the candidates in the made-up contexts: a few
-    hundred rows, the only ones that the trees are fitted on."""
-    rows = [(label, context.replace("{}", number)) for label, contexts, numbers in EXAMPLES for context in contexts for number in numbers]
+    """Kind, features and labels of the candidates in the made-up contexts: a
+    few hundred rows, the only ones that the model is trained on."""
+    rows = [
+        (held_out, label, context.replace("{}", number))
+        for held_out, examples in ((False, EXAMPLES), (True, HELD_OUT))
+        for label, contexts, numbers in examples
+        for context in contexts
+        for number in numbers
+    ]
     table = reduce(
         DataFrame.unionByName,
         [
-            spark.range(1).select(F.explode(F.array(*[F.lit(t) for n, t in rows if n == label])).alias("text"), F.lit(float(label)).alias("label"))
+            spark.range(1).select(
+                F.explode(F.array(*[F.lit(t) for h, n, t in rows if (h, n) == (held_out, label)])).alias("text"),
+                F.lit(float(label)).alias("label"),
+                F.lit(held_out).alias("held_out"),
+            )
+            for held_out in (False, True)
             for label in (0, 1)
         ],
     )
-    spans = table.select(F.explode(loose_spans(F.col("text"))).alias("s"), "label")
-    return spans.select("label", *[f(F.col("s")).alias(name) for name, f in FEATURES.items()])
+    spans = table.select(F.explode(loose_spans(F.col("text"))).alias("s"), "label", "held_out")
+    return spans.select("held_out", "label", "s.kind", *[f(F.col("s")).alias(name) for name, f in FEATURES.items()])
 
 
 def loose_spans(text: Column) -> Column:
@@ -131,11 +184,23 @@ def loose_spans(text: Column) -> Column:
     return F.concat(*found, F.when(spelled, find_spans(text, LOOSE[-1][1], LOOSE[-1][0])).otherwise(no_spans()))
 
 
-def train_pii_model(labelled: DataFrame) -> GBTClassificationModel:
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled).coalesce(1).cache()
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=7).fit(rows)
-    rows.unpersist()
-    return model
+def train_pii_model(labelled: DataFrame) -> PiiModel:
+    labelled = labelled.coalesce(1).cache()
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled.where(~F.col("held_out")))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=7).fit(rows)
+    scored = labelled.where("held_out").select("kind", "label", _score(trees, F.struct(*FEATURES)).alias("score")).collect()
+    labelled.unpersist()
+    return PiiModel(trees, {kind: threshold([(r.score, r.label) for r in scored if r.kind == kind]) for kind, _ in LOOSE})
+
+
+def threshold(scored: list[tuple[float, float]], precision: float = PRECISION) -> float:
+    """The lowest score from which on at least ``precision`` of the labels
+    are 1; infinite if there is none."""
+    for least in sorted({score for score, _ in scored}):
+        labels = [label for score, label in scored if score >= least]
+        if sum(labels) >= precision * len(labels):
+            return least
+    return float("inf")
 
 
 def _tree(node, features: list[Column]) -> Column:
@@ -147,16 +212,18 @@ def _tree(node, features: list[Column]) -> Column:
     return F.when(features[split.featureIndex()] <= split.threshold(), left).otherwise(right)
 
 
-def probability(model: GBTClassificationModel, span: Column) -> Column:
-    """The model's probability that a candidate is personal data."""
-    features = F.struct(*[f(span).alias(name) for name, f in FEATURES.items()])
+def _score(trees: GBTClassificationModel, features: Column) -> Column:
+    """The trees' probability for a struct of features."""
+    inputs = [features[name] for name in FEATURES]
+    votes = [F.lit(w) * _tree(t._call_java("rootNode"), inputs) for t, w in zip(trees.trees, trees.treeWeights)]
+    return 1 / (1 + F.exp(-2 * reduce(lambda a, b: a + b, votes)))
 
-    def score(read: Column) -> Column:
-        inputs = [read[name] for name in FEATURES]
-        trees = [F.lit(w) * _tree(t._call_java("rootNode"), inputs) for t, w in zip(model.trees, model.treeWeights)]
-        return 1 / (1 + F.exp(-2 * reduce(lambda a, b: a + b, trees)))
 
-    return let(features, score)
+def is_likely(model: PiiModel, span: Column) -> Column:
+    """Whether a candidate's probability reaches its kind's threshold."""
+    features = F.struct(*[f(span).alias(name) for name, f in FEATURES.items()])
+    least = reduce(lambda rest, kind: F.when(span["kind"] == kind, F.lit(model.thresholds[kind])).otherwise(rest), model.thresholds, F.lit(None))
+    return let(features, lambda read: _score(model.trees, read)) >= least
 
 
 def _without_overlaps(spans: Column) -> Column:
@@ -173,7 +240,7 @@ def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda s: s["kind"] == kind)
 
 
-def find_pii(docs: DataFrame, model: GBTClassificationModel) -> DataFrame:
+def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``base_pii`` (strict spans) and ``pii`` (those and the candidates
     that the trees select), both by kind and start.
 
@@ -183,7 +250,7 @@ def find_pii(docs: DataFrame, model: GBTClassificationModel) -> DataFrame:
     """
     def selected(base: Column) -> Column:
         free = lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        likely = F.filter(loose_spans(F.col("text")), lambda c: free(c) & (probability(model, c) >= THRESHOLD))
+        likely = F.filter(loose_spans(F.col("text")), lambda c: free(c) & is_likely(model, c))
         added = let(likely, lambda x: F.when(F.size(x) > 1, _without_overlaps(x)).otherwise(x))
         return F.struct(base.alias("base"), added.alias("added"))
 

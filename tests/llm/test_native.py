@@ -71,6 +71,28 @@ def test_personal_data_spans_and_redaction(spark):
     assert rows[2].clean == texts[2] and rows[3].clean is None
 
 
+def test_personal_data_candidates_by_check_digit_and_context(spark):
+    # Numbers and addresses made up for the test.
+    texts = {
+        "the 6011000990139425 of": "the 6011000990139425 of",
+        "the 12 5555555555554444 of": "the 12 [CARD] of",
+        "my card 6011000990139425 expires": "my card [CARD] expires",
+        "call 5550192836 today": "call [PHONE] today",
+        "and 5550192836 the": "and 5550192836 the",
+        "we look at every dot under it": "we look at every dot under it",
+        "mail sam at example dot org": "mail [EMAIL]",
+    }
+    model = pii.train_pii_model(pii.labelled_candidates(spark))
+    found = pii.find_pii(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    assert {r.text: r.clean for r in found.select("text", pii.redact(F.col("text"), F.col("pii")).alias("clean")).collect()} == texts
+
+
+def test_threshold_keeps_the_precision():
+    scored = [(0.9, 1.0), (0.8, 1.0), (0.7, 0.0), (0.6, 1.0), (0.5, 0.0)]
+    assert [pii.threshold(scored, p) for p in (0.6, 0.75, 0.9)] == [0.5, 0.6, 0.8]
+    assert pii.threshold([(0.9, 0.0)], 0.9) == float("inf")
+
+
 def test_ledger_scans_each_blob_once(spark):
     # A token made up for the test.
     secret = 'token = "0123456789abcdef01234567"'
