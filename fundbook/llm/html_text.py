@@ -24,9 +24,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+#: Comments, a self-closed svg (which is empty), elements skipped with their content, other tags, and a tag cut off by the page's end.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|title|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>"
     r"|<[a-z/][^<>]*\Z",
     re.I | re.S,

@@ -117,3 +117,10 @@ def test_page_labeller_on_unseen_layouts(spark):
     page = "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two.<br>Three.<script>x()</script><p>Four.</article><footer>&copy; me</footer>"
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in html_text.extract_pages(rows).collect()} == {1: "A & B\n\nOne two. Three.\n\nFour.", 2: "", 3: ""}
+
+
+def test_skipped_elements_end_where_they_should():
+    texts = lambda page: [text for text, _, _ in html_text.page_blocks(page)]
+    assert texts("<p>One <svg class='a>b' width=\"5\"/>two</p><p>Three <SVG/>four</p>") == ["One two", "Three four"]
+    assert texts("<select-menu><p>One</p></select-menu><template-card>Two</template-card><p>Three") == ["One", "Two", "Three"]
+    assert texts("<p>One<svg viewBox='0'><path d='M0'/><text>no</text></svg> two<select><option>no</select><script>no</script >") == ["One two"]
