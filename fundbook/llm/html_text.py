@@ -110,16 +110,11 @@ def _path_slots(path: tuple[str, ...]) -> list[int]:
 
 
 def features(blocks: list[tuple[str, tuple[str, ...], int]]) -> np.ndarray:
-    """One row per block: hashed path, hashed words, and lengths.
-
-    Words tell menus and notices apart; of a long block the first and last
-    ones are enough for that, and its length says the rest."""
+    """One row per block: hashed path, all words hashed, and lengths."""
     x = np.zeros((len(blocks), INPUTS), np.float32)
     at, slots, shares, plain = [], [], [], []
     for k, (text, path, linked) in enumerate(blocks):
-        ends = text if len(text) <= 160 else text[:80] + " " + text[-80:]
-        words = ends.lower().split()
-        found = [_word_slot(w) for w in words]
+        found = [_word_slot(w) for w in text.lower().split()]
         marks = _path_slots(path)
         at += [k] * (len(found) + len(marks))
         slots += found + marks

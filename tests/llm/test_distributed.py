@@ -124,3 +124,12 @@ def test_skipped_elements_end_where_they_should():
     assert texts("<p>One <svg class='a>b' width=\"5\"/>two</p><p>Three <SVG/>four</p>") == ["One two", "Three four"]
     assert texts("<select-menu><p>One</p></select-menu><template-card>Two</template-card><p>Three") == ["One", "Two", "Three"]
     assert texts("<p>One<svg viewBox='0'><path d='M0'/><text>no</text></svg> two<select><option>no</select><script>no</script >") == ["One two"]
+
+
+def test_every_word_of_a_long_block_counts():
+    words = [f"w{i}" for i in range(200)]
+    shares = np.zeros(html_text.INPUTS)
+    for word in words:
+        shares[html_text._word_slot(word)] += 1 / len(words)
+    row = html_text.features([(" ".join(words), (), 0)])[0]
+    assert np.allclose(row[: -html_text.PLAIN], shares[: -html_text.PLAIN], atol=1e-5)
