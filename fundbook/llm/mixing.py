@@ -5,7 +5,9 @@ repeats.  The mix is dealt in blocks of equal word counts: each source's
 documents are cut into small shards, and Sainte-Lague apportionment gives
 every shard an integer number of blocks by highest quotients.  A shard lays
 its documents in seeded order, as a ring, and takes its blocks from the
-start: whole passes first, then part of one.
+start: whole passes first, then part of one.  The document at which that part
+ends is taken whole or not at all, by chance in proportion to the words due;
+only one that is long for its source is cut.
 
 Shards hold a bounded number of documents, so a source with a third of all
 rows is spread over as many tasks as its size asks for.  The driver sees
@@ -28,6 +30,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 32
 SHARD_DOCS = 64
+#: Standard deviation, as a share of a source's target, that whole documents at the shards' ends may cause at most.
+END_DEVIATION = 0.005
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
@@ -97,7 +101,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed
     counted) to each row of (doc_id, source, text).
 
     A null text has no words and none are taken.  A null source is a source
-    of its own.  Equal rows share what is taken of them evenly.  The result
+    of its own.  Equal rows share what is taken of them evenly.  Documents
+    are taken whole, except where that could move a source away from its
+    target by more than ``END_DEVIATION`` allows.  The result
     depends on the rows and the seed, not on their order or partitions.
     Columns named like the added ones are replaced.
     """
@@ -131,7 +137,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed
     ring = Window.partitionBy("place", "shard").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.col("size") * F.col("copies")).over(ring), F.lit(0))
     whole = F.expr("quota div shard_size")
-    part = F.least(F.greatest(F.col("quota") % F.col("shard_size") - F.col("before"), F.lit(0)), F.col("size") * F.col("copies"))
+    every = F.col("size") * F.col("copies")
+    due = F.least(F.greatest(F.col("quota") % F.col("shard_size") - F.col("before"), F.lit(0)), every)
+    # All or nothing of n words deviates by n / 2 at most, once per shard.
+    longest = 2 * END_DEVIATION * F.col("target") / F.sqrt(F.ceil(F.col("n_docs") / SHARD_DOCS))
+    drawn = F.pmod(F.xxhash64("_key", F.lit("end")), F.greatest(every, F.lit(1)))
+    part = F.when(every > longest, due).when(drawn < due, every).otherwise(0)
     taken = F.when(F.col("size") > 0, whole * F.col("size") + F.round(part / F.col("copies")).cast("long"))
     dealt = (
         placed.withColumn("before", before)

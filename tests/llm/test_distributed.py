@@ -72,6 +72,14 @@ def test_mix_meets_targets(spark):
     assert words == got.taken.sum()
 
 
+def test_mix_takes_whole_documents(spark):
+    rows = [(i, "ab"[i % 2], t) for i, t in enumerate(texts(6, 3000, 20))]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    assert (got.taken % got["size"] == 0).all()
+    sums = got.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert (abs(sums.taken - sums.target) <= 0.02 * sums.target).all()
+
+
 def first_fit(lengths) -> list[int]:
     """Bins of first-fit decreasing, a good packing."""
     bins: list[int] = []
