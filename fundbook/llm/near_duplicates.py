@@ -92,11 +92,28 @@ class Shingler:
         data = np.frombuffer(text, np.uint8)
         while at < len(data):
             gap = np.flatnonzero(_SPACE[data[at : at + CHUNK]])
-            end = len(data) if len(data) - at <= CHUNK else at + (int(gap[-1]) + 1 if len(gap) else CHUNK)
+            if len(data) - at > CHUNK and not len(gap):
+                word, at = self._long_word(data, at)
+                found.append(word)
+                continue
+            end = len(data) if len(data) - at <= CHUNK else at + int(gap[-1]) + 1
             found.append(self._word_hashes(data[at:end], np.array([0, end - at]))[0])
             at = end
         return np.concatenate(found)
 
+    def _long_word(self, data: np.ndarray, start: int) -> tuple[np.ndarray, int]:
+        """Hash and end of a word longer than a chunk, summed up in parts."""
+        total, at, ended = np.zeros(1, np.uint64), start, False
+        while at < len(data) and not ended:
+            part = data[at : at + CHUNK]
+            gap = np.flatnonzero(_SPACE[part])
+            ended = len(gap) > 0
+            part = part[: gap[0]] if ended else part
+            shift = np.uint64(pow(int(_ODD), at - start, 2**64))
+            total += np.sum(_LOWER[part] * self.powers[: len(part)] * shift, dtype=np.uint64)
+            at += len(part)
+        return _mix(total * self.powers[CHUNK]), at
+
     def sets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Sorted distinct shingles of the next texts, and their bounds."""
         texts = pc.fill_null(texts, "")

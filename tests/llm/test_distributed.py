@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -50,6 +51,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_words_longer_than_a_chunk_stay_whole(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK", 16)
+    long = "abcdefghijklmnopqrstuvwxyz" * 2
+    texts = [f"x {long} {long.upper()} y", f"{long} {long}z", long, f"{long[:32]} a b", f"a b {long[:16]}", long[:16]]
+    sets = [set(s.tolist()) for s, _ in near_duplicates.Shingler(1).sets(pa.array(texts[:4]))]
+    assert [len(s) for s in sets] == [3, 2, 1, 3] and sets[2] == sets[0] & sets[1]
+    first, second = (set(s.tolist()) for s, _ in near_duplicates.Shingler(1).sets(pa.array(texts[4:])))
+    assert second < first and len(first) == 3
+
+
 def test_sketches_estimate_similarity():
     shingles = np.sort(near_duplicates._mix(np.arange(1, 3001, dtype=np.uint64)))
     rng = np.random.default_rng(0)
