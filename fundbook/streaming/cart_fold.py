@@ -1,4 +1,9 @@
-"""The per-cart fold run inside the cart stream's keyed state operator.
+"""The per-cart state run inside the cart stream's keyed state operator.
+
+Events may arrive in any order, so the state is not the cart's contents but
+what decides them: the newest clear, each line's newest set or remove, and
+the additions after it.  Taking in an event keeps the newest of each, which
+gives the same state for every order of arrival, and for repeats.
 
 This module holds only what the Python runners need.  It is pickled by
 value with the query, so the runners never import this package; the
@@ -13,61 +18,65 @@ from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from fundbook.operators.carts import MAX_LINE_QTY
+from fundbook.operators.carts import ADD, CLEAR, SET
 
+#: ``version`` grows with every change that is emitted.  Resets are sets and
+#: removes (quantity NULL); all seqs are those of the cart's events.
 CART_STATE_TYPE = T.StructType(
-    [
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("products", T.ArrayType(T.LongType())),
-        T.StructField("quantities", T.ArrayType(T.LongType())),
+    [T.StructField(name, T.LongType()) for name in ("version", "clear_seq")]
+    + [
+        T.StructField(name, T.ArrayType(T.LongType()))
+        for name in ("reset_products", "reset_seqs", "reset_quantities", "add_products", "add_seqs", "add_quantities")
     ]
 )
 
 
-def _apply_event(lines: dict[int, int], action: str, product_id, quantity) -> None:
-    """Apply one cart event to a cart's lines (the action table of
-    ``fundbook.operators.carts``)."""
-    if action == "clear":
-        lines.clear()
-        return
-    if product_id is None:
-        return
-    pid = int(product_id)
-    q = 0 if quantity is None else int(quantity)
-    in_range = 1 <= q <= MAX_LINE_QTY
-    if action == "add":
-        lines[pid] = lines.get(pid, 0) + q
-    elif action == "add_checked":
-        if in_range:
-            lines[pid] = lines.get(pid, 0) + q
-    elif action == "set":
-        if in_range:
-            lines[pid] = q
-        else:
-            lines.pop(pid, None)
-    elif action == "set_checked":
-        if in_range:
-            lines[pid] = q
-        elif q <= 0:
-            lines.pop(pid, None)
-    elif action == "set_clamped":
-        if q <= 0:
-            lines.pop(pid, None)
-        else:
-            lines[pid] = min(q, MAX_LINE_QTY)
-    elif action == "remove":
-        lines.pop(pid, None)
+class CartLedger:
+    """The events of one cart that still matter."""
+
+    def __init__(self, stored: tuple | None):
+        self.version, self.cleared, *lists = stored or (0, None, *[[]] * 6)
+        products, seqs, quantities, add_products, add_seqs, add_quantities = lists
+        self.resets = dict(zip(products, zip(seqs, quantities)))
+        self.additions = dict(zip(zip(add_products, add_seqs), add_quantities))
+
+    def take(self, rows: Iterator[Row]) -> None:
+        """Take in reduced events (seq, product_id, op, qty) in any order."""
+        for row in rows:
+            if row.op == CLEAR:
+                self.cleared = row.seq if self.cleared is None else max(self.cleared, row.seq)
+            elif row.op == ADD:
+                self.additions[row.product_id, row.seq] = row.qty
+            elif row.product_id not in self.resets or row.seq > self.resets[row.product_id][0]:
+                self.resets[row.product_id] = (row.seq, row.qty if row.op == SET else None)
+        if self.cleared is not None:
+            self.resets = {p: reset for p, reset in self.resets.items() if reset[0] > self.cleared}
+        start = lambda product: self.resets[product][0] if product in self.resets else self.cleared
+        self.additions = {
+            (p, seq): qty for (p, seq), qty in self.additions.items() if (since := start(p)) is None or seq > since
+        }
+
+    def lines(self) -> dict[int, int]:
+        """The cart's contents: quantity per product."""
+        lines = {p: qty for p, (_, qty) in self.resets.items() if qty is not None}
+        for (product, _), qty in self.additions.items():
+            lines[product] = lines.get(product, 0) + qty
+        return lines
+
+    def stored(self) -> tuple:
+        resets, additions = self.resets.items(), self.additions.items()
+        return (
+            self.version, self.cleared,
+            [p for p, _ in resets], [seq for _, (seq, _) in resets], [qty for _, (_, qty) in resets],
+            [p for (p, _), _ in additions], [seq for (_, seq), _ in additions], [qty for _, qty in additions],
+        )
 
 
 class CartFold(StatefulProcessor):
-    """Per-cart state: the last applied seq and the cart's lines.
-
-    New events of a cart are applied in seq order; an event at or below the
-    last applied seq is a redelivery and is skipped.  When the contents
-    change, the whole cart is emitted (one row per line, or one row without
-    a product when it became empty).  With an idle timeout, a processing-time
-    timer per cart drops a cart that saw no events for that long and emits
-    it as empty.
+    """Keeps a ledger per cart.  When the contents change, the whole cart is
+    emitted (one row per line, or one row without a product when it became
+    empty).  With an idle timeout, a processing-time timer per cart drops a
+    cart that saw no events for that long and emits it as empty.
     """
 
     def __init__(self, timeout_ms: int | None = None):
@@ -78,39 +87,29 @@ class CartFold(StatefulProcessor):
         self.cart = handle.getValueState("cart", CART_STATE_TYPE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        cart_id = int(key[0])
-        stored = self.cart.get()
-        if stored is not None:
-            last_seq, products, quantities = stored
-            lines = dict(zip(products, quantities))
-        else:
-            last_seq, lines = None, {}
-        before = dict(lines)
-        for row in sorted(rows, key=lambda r: r.seq):
-            if last_seq is not None and row.seq <= last_seq:
-                continue
-            last_seq = row.seq
-            _apply_event(lines, row.action, row.product_id, row.quantity)
-        self.cart.update((last_seq, list(lines.keys()), list(lines.values())))
+        ledger = CartLedger(self.cart.get())
+        before = ledger.lines()
+        ledger.take(rows)
+        lines = ledger.lines()
+        ledger.version += lines != before
+        self.cart.update(ledger.stored())
         if self.timeout_ms:
             for timer in self.handle.listTimers():
                 self.handle.deleteTimer(timer)
             self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.timeout_ms)
         if lines != before:
-            yield from _cart_rows(cart_id, last_seq, lines)
+            yield from _cart_rows(int(key[0]), ledger.version, lines)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        cart_id = int(key[0])
-        stored = self.cart.get()
-        last_seq = stored[0] if stored is not None else None
+        version = CartLedger(self.cart.get()).version
         self.cart.clear()
-        yield from _cart_rows(cart_id, last_seq, {})
+        yield from _cart_rows(int(key[0]), version + 1, {})
 
     def close(self) -> None:
         pass
 
 
-def _cart_rows(cart_id: int, version, lines: dict[int, int]) -> Iterator[Row]:
+def _cart_rows(cart_id: int, version: int, lines: dict[int, int]) -> Iterator[Row]:
     if not lines:
         yield Row(cart_id=cart_id, version=version, product_id=None, quantity=None)
     for product_id, quantity in lines.items():

@@ -9,7 +9,9 @@ recorded in one small file.  A batch replayed after a restart writes the
 same rows again under a new attempt; readers keep one finished attempt per
 batch, so the output counts every batch exactly once although the sink is
 plain Parquet and nothing is overwritten.  The current result
-is the newest row per key across batches.
+is the newest row per key across batches.  Every ``MERGE_EVERY`` batches the
+newest rows so far are written as one merged table, and readers open only
+the newest merged table and the batches after it.
 
 State stores need binary-stable keys, so streams keep per-key state by the
 exact spelling of a name; spellings that compare equal (case and accents
@@ -27,6 +29,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +38,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundbook.functions.collation import is_active_status, name_key, shown_spelling
 from fundbook.functions.money import sum_money, sum_units
+from fundbook.operators.carts import cart_operations
 from fundbook.streaming import cart_fold
 from fundbook.sources.schemas import MONEY_SUM, SCHEMAS
 from fundbook.sources.storage import run_dir
 from fundbook.sources.tables import TABLE_PREFIX_CONF, Tables, table_path
 
 
+#: Batches between two merges of a stream's output.
+MERGE_EVERY = 16
+
+
+class StreamOutput(NamedTuple):
+    """Columns that a stream emits, its keys, and columns that tell a key's
+    newer rows from its older ones within one batch."""
+
+    schema: str
+    keys: tuple[str, ...]
+    versions: tuple[str, ...] = ()
+
+
 def stream_table(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of appended Parquet files.
 
@@ -57,28 +74,41 @@ def stream_table(spark: SparkSession, location: str, table: str, max_files_per_t
     return reader.parquet(path)
 
 
-def _batch_writer(folder: str):
+def _store(rows: DataFrame, folder: str, batch_id: int, merged: bool = False) -> None:
+    """Write one attempt at a batch to a new folder, then record it as
+    finished.  The record lies in a folder per kind and batch, so readers
+    skip the records of batches they don't need."""
+    attempt = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+    rows.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={attempt}")
+    done = rows.sparkSession.range(1).select(F.lit(attempt).alias("attempt"))
+    done.coalesce(1).write.mode("append").parquet(f"{folder}-finished/merged={str(merged).lower()}/batch={batch_id}")
+
+
+def _batch_writer(folder: str, output: StreamOutput):
     """foreachBatch sink: every write of a micro-batch goes to a new
     ``batch=<id>/attempt=<time>`` folder and nothing is ever overwritten.
     A batch replayed after a restart produces the same rows again, and
-    readers keep only its newest finished attempt: one recorded under
-    ``<folder>-finished`` after all of its files were in place."""
+    readers keep only its newest finished attempt.
+
+    A merge covers the batches before the running one, which can't be
+    replayed any more.  Readers ignore a merge that did not finish; the
+    batch runs again and merges anew."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
-        batch.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={attempt}")
-        done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"))
-        done.coalesce(1).write.mode("append").parquet(f"{folder}-finished")
+        _store(batch, f"{folder}/emits", batch_id)
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            merged = _current(batch.sparkSession, folder, output, before=batch_id)
+            _store(merged, f"{folder}/emits", batch_id - 1, merged=True)
 
     return write
 
 
-def _start(df: DataFrame, folder: str, name: str, mode: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, folder: str, name: str, output: StreamOutput, available_now: bool) -> StreamingQuery:
     writer = (
         df.writeStream.queryName(f"{name}_{os.path.basename(folder)}")
-        .outputMode(mode)
+        .outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(_batch_writer(f"{folder}/emits"))
+        .foreachBatch(_batch_writer(folder, output))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -107,14 +137,32 @@ def _drain(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
         query.stop()
 
 
-def _emits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows written by the stream's micro-batches, each batch once (its
-    newest finished attempt), with the batch id as ``_batch``."""
-    raw = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{folder}/emits")
-    finished = spark.read.schema("batch bigint, attempt string").parquet(f"{folder}/emits-finished")
-    newest = finished.groupBy(F.col("batch").alias("_b")).agg(F.max("attempt").alias("_a"))
-    kept = raw.join(newest, (raw["batch"] == newest["_b"]) & (raw["attempt"] == newest["_a"]), "left_semi")
-    return kept.withColumnRenamed("batch", "_batch").drop("attempt")
+def _emits(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest merged table and of the batches after it, each
+    batch once (its newest finished attempt), with the batch id as
+    ``_batch``; with ``before`` only batches below it count.
+
+    The driver lists one folder per batch since the last merge."""
+    log = spark.read.schema("attempt string, merged boolean, batch bigint").parquet(f"{folder}/emits-finished")
+    if before is not None:
+        log = log.where(F.col("batch") < before)
+    newest = lambda rows: rows.groupBy("batch").agg(F.max("attempt")).orderBy("batch").collect()
+    chosen = newest(log.where("merged"))[-1:]
+    chosen += newest(log.where(~F.col("merged") & (F.col("batch") > (chosen[0][0] if chosen else -1))))
+    paths = [f"{folder}/emits/batch={batch}/attempt={attempt}" for batch, attempt in chosen]
+    rows = spark.read.option("basePath", f"{folder}/emits").schema(f"{schema}, batch bigint, attempt string").parquet(*paths)
+    return rows.withColumnRenamed("batch", "_batch").drop("attempt")
+
+
+def _current(spark: SparkSession, folder: str, output: StreamOutput, before: int | None = None) -> DataFrame:
+    """The rows emitted last for each key (NULL-safe key match)."""
+    emits = _emits(spark, folder, output.schema, before)
+    place = F.struct("_batch", *output.versions)
+    latest = emits.groupBy(*[F.col(k).alias(f"_k_{k}") for k in output.keys]).agg(F.max(place).alias("_top"))
+    cond = place == F.col("_top")
+    for k in output.keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return emits.join(latest, cond, "left_semi").drop("_batch")
 
 
 # ------------------------------------------------------------ cart state
@@ -126,7 +174,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 #: one task, so a long backlog is taken in steps.
 BACKLOG_FILES = 32
 
-CART_EMIT_SCHEMA = "cart_id bigint, version bigint, product_id bigint, quantity bigint"
+CART_OUTPUT = StreamOutput("cart_id bigint, version bigint, product_id bigint, quantity bigint", ("cart_id",), ("version",))
 
 
 def start_cart_state_stream(
@@ -134,7 +182,9 @@ def start_cart_state_stream(
 ) -> StreamingQuery:
     """Start the live cart fold over a stream of cart events.
 
-    State is kept per cart (``transformWithState``).  With ``idle_timeout`` a
+    Events may arrive in any order and more than once.  State is kept per
+    cart (``transformWithState``) and grows with the additions to a line
+    since it was last set, removed or cleared.  With ``idle_timeout`` a
     cart with no events for that long (processing time) is dropped and
     emitted as empty; by default carts never expire, as in the shop.
     """
@@ -143,8 +193,8 @@ def start_cart_state_stream(
     # (on the driver as well as the executors) need not import this package.
     cloudpickle.register_pickle_by_value(cart_fold)
     timeout_ms = int(idle_timeout.total_seconds() * 1000) if idle_timeout else None
-    folded = events.select("cart_id", "seq", "action", "product_id", "quantity").groupBy("cart_id").transformWithState(
-        cart_fold.CartFold(timeout_ms), CART_EMIT_SCHEMA, "Update", "ProcessingTime" if timeout_ms else "None"
+    folded = cart_operations(events).groupBy("cart_id").transformWithState(
+        cart_fold.CartFold(timeout_ms), CART_OUTPUT.schema, "Update", "ProcessingTime" if timeout_ms else "None"
     )
     # Keyed state of this kind lives in the RocksDB state store.  A query
     # takes its settings when it starts, so the session's own setting is
@@ -152,7 +202,7 @@ def start_cart_state_stream(
     previous = spark.conf.get(STATE_STORE_CONF, None)
     spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     try:
-        return _start(folded, folder, "cart_state", "update", available_now)
+        return _start(folded, folder, "cart_state", CART_OUTPUT, available_now)
     finally:
         if previous is None:
             spark.conf.unset(STATE_STORE_CONF)
@@ -163,13 +213,7 @@ def start_cart_state_stream(
 def read_cart_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current cart lines from the emitted cart versions: each cart's newest
     version, without the marker row of an empty cart."""
-    emits = _emits(spark, folder, CART_EMIT_SCHEMA)
-    newest = _newest(emits, ["cart_id"])
-    current = newest.join(
-        newest.groupBy(F.col("cart_id").alias("_c")).agg(F.max("version").alias("_v")),
-        (F.col("cart_id") == F.col("_c")) & F.col("version").eqNullSafe(F.col("_v")),
-        "left_semi",
-    )
+    current = _current(spark, folder, CART_OUTPUT)
     return current.filter(F.col("product_id").isNotNull()).select("cart_id", "product_id", "quantity")
 
 
@@ -194,11 +238,22 @@ def cart_state_stream(
     return read_cart_state(spark, folder)
 
 
+def live_cart_demand_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = BACKLOG_FILES
+) -> DataFrame:
+    """Units of each product that shoppers hold in their carts right now, and
+    in how many carts, so that stock is not promised twice.  Lines at 0 or
+    below don't count."""
+    held = cart_state_stream(spark, tables_dir, out_dir, None, max_files_per_trigger).where("quantity > 0")
+    return held.groupBy("product_id").agg(F.count(F.lit(1)).alias("carts"), F.sum("quantity").alias("units"))
+
+
 # ------------------------------------------------------------ booth totals
 
-SLOT_EMIT_SCHEMA = (
+SLOT_OUTPUT = StreamOutput(
     "shift_date date, _slot string, shift_time string, qty bigint, sales decimal(20,2), "
-    "donations decimal(20,2), entries bigint"
+    "donations decimal(20,2), entries bigint",
+    ("shift_date", "_slot"),
 )
 
 
@@ -211,13 +266,11 @@ def start_live_slot_totals(sales: DataFrame, folder: str, available_now: bool =
         sum_money("total_donations").alias("donations"),
         F.count(F.lit(1)).alias("entries"),
     )
-    return _start(sums, folder, "slot_totals", "update", available_now)
+    return _start(sums, folder, "slot_totals", SLOT_OUTPUT, available_now)
 
 
 def read_live_slot_totals(spark: SparkSession, folder: str) -> DataFrame:
-    emits = _emits(spark, folder, SLOT_EMIT_SCHEMA)
-    newest = _newest(emits, ["shift_date", "_slot"])
-    return newest.select(
+    return _current(spark, folder, SLOT_OUTPUT).select(
         "shift_date",
         "shift_time",
         "qty",
@@ -236,20 +289,9 @@ def live_slot_totals_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_live_slot_totals(spark, folder)
 
 
-def _newest(emits: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest emitted row per key (NULL-safe key match)."""
-    latest = emits.groupBy(*keys).agg(F.max("_batch").alias("_top"))
-    cond = None
-    for k in keys:
-        c = emits[k].eqNullSafe(latest[k])
-        cond = c if cond is None else cond & c
-    cond = cond & (emits["_batch"] == latest["_top"])
-    return emits.join(latest, cond, "left_semi")
-
-
 # ------------------------------------------------------------ seller sales
 
-SELLER_EMIT_SCHEMA = "scout_name string, total_sales decimal(20,2), order_count bigint"
+SELLER_OUTPUT = StreamOutput("scout_name string, total_sales decimal(20,2), order_count bigint", ("scout_name",))
 
 
 def start_live_seller_sales(orders: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -264,13 +306,13 @@ def start_live_seller_sales(orders: DataFrame, folder: str, available_now: bool
     sums = fresh.groupBy("scout_name").agg(
         sum_money("total_amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count")
     )
-    return _start(sums, folder, "seller_sales", "update", available_now)
+    return _start(sums, folder, "seller_sales", SELLER_OUTPUT, available_now)
 
 
 def read_live_seller_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Current totals per seller: newest per spelling, then spellings that
     compare equal folded together."""
-    newest = _newest(_emits(spark, folder, SELLER_EMIT_SCHEMA), ["scout_name"])
+    newest = _current(spark, folder, SELLER_OUTPUT)
     return newest.groupBy(name_key("scout_name").alias("_k")).agg(
         shown_spelling("scout_name").alias("scout_name"),
         sum_money("total_sales").alias("total_sales"),
@@ -287,7 +329,7 @@ def live_seller_sales_stream(spark: SparkSession, tables_dir: str, out_dir: str
 
 # ------------------------------------------------------------ order status
 
-STATUS_EMIT_SCHEMA = "id bigint, status string, last_seq bigint"
+STATUS_OUTPUT = StreamOutput("id bigint, status string, last_seq bigint", ("id",))
 
 
 def start_order_status(changes: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -296,12 +338,12 @@ def start_order_status(changes: DataFrame, folder: str, available_now: bool = Tr
     latest = changes.groupBy(F.col("order_id").alias("id")).agg(
         F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq")
     )
-    return _start(latest, folder, "order_status", "update", available_now)
+    return _start(latest, folder, "order_status", STATUS_OUTPUT, available_now)
 
 
 def read_order_status(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
     """The latest request of every order in ``orders`` that has one."""
-    newest = _newest(_emits(spark, folder, STATUS_EMIT_SCHEMA), ["id"]).select("id", "status", "last_seq")
+    newest = _current(spark, folder, STATUS_OUTPUT)
     return newest.join(orders.select("id"), "id", "left_semi")
 
 

@@ -3,7 +3,9 @@ from the checkpoint), they must equal the batch results."""
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal as D
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -42,6 +44,29 @@ def test_cart_stream_survives_restart(spark, scratch):
     assert {(r.cart_id, r.product_id): r.quantity for r in batch} == expected
 
 
+def test_carts_don_t_depend_on_the_order_of_events(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 3)
+    events = random_events(12, 400)
+    expected, _ = sequential_fold(events)
+    shuffled = random.Random(5).sample(events, len(events)) + events[::40]
+    log, out = f"{scratch}/src/cart_events.parquet", f"{scratch}/out"
+    for at in range(0, len(shuffled), 60):
+        example.frame(spark, "cart_events", shuffled[at : at + 60]).coalesce(1).write.mode("append").parquet(log)
+    got = jobs.cart_state_stream(spark, f"{scratch}/src", out_dir=out, max_files_per_trigger=1).collect()
+    assert {(r.cart_id, r.product_id): r.quantity for r in got} == expected
+    # Readers open the newest merged table and what came after it.
+    merged = max(int(p.name[6:]) for p in Path(f"{out}/emits-finished/merged=true").glob("batch=*"))
+    read = {int(f.split("/batch=")[1].split("/")[0]) for f in jobs.read_cart_state(spark, out).inputFiles()}
+    assert merged >= 3 and min(read) == merged and len(read) <= 4
+    # A merge that was cut short has no record, and changes nothing.
+    half = spark.createDataFrame([(1, 999, 5, 77)], jobs.CART_OUTPUT.schema)
+    half.write.parquet(f"{out}/emits/batch={merged + 1}/attempt=9999")
+    assert {(r.cart_id, r.product_id): r.quantity for r in jobs.read_cart_state(spark, out).collect()} == expected
+    held = [q for q in expected.values() if q > 0]
+    demand = jobs.live_cart_demand_stream(spark, f"{scratch}/src", out_dir=out).collect()
+    assert (sum(r.carts for r in demand), sum(r.units for r in demand)) == (len(held), sum(held))
+
+
 def test_live_slot_totals_match_batch(spark, scratch):
     sales = example.frame(spark, "shift_sales")
     src = f"{scratch}/src"
@@ -81,7 +106,7 @@ def test_requests_wait_for_their_order(spark, scratch):
     late = example.frame(spark, "shop_orders").filter("id = 1").withColumn("id", F.lit(50).cast("bigint"))
     late.coalesce(1).write.mode("append").parquet(f"{src}/shop_orders.parquet")
     # an attempt that never finished is not read
-    half = spark.createDataFrame([(1, "Paid", 9)], jobs.STATUS_EMIT_SCHEMA)
+    half = spark.createDataFrame([(1, "Paid", 9)], jobs.STATUS_OUTPUT.schema)
     half.write.parquet(f"{out}/emits/batch=0/attempt=9999")
     got = {tuple(r) for r in jobs.order_status_stream(spark, src, out_dir=out).collect()}
     assert got == {(1, "Pending", 2), (50, "Paid", 1)}
