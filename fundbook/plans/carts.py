@@ -110,6 +110,11 @@ WHERE r = 1
 
 _PRICED_LINES_SQL = "WITH lines AS (" + CART_STATE_SQL + ")"
 
+# Reference SQL (DuckDB) for units held in carts per product.
+LIVE_CART_DEMAND_SQL = _PRICED_LINES_SQL + """
+SELECT product_id, count(*) AS carts, CAST(sum(quantity) AS BIGINT) AS units FROM lines WHERE quantity > 0 GROUP BY product_id
+"""
+
 # Reference SQL (DuckDB) for per-cart totals.
 CART_TOTALS_SQL = _PRICED_LINES_SQL + """
 SELECT l.cart_id, CAST(sum(l.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS line_count,

@@ -90,11 +90,11 @@ def test_cart_state_matches_sequential_fold(spark, seed):
     assert {(r.cart_id, r.product_id): r.quantity for r in got} == expected
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_cart_replies_match_sequential_fold(spark, seed):
+@pytest.mark.parametrize("seed, piece", [(4, 1 << 20), (5, 1 << 20), (6, 7), (7, 90)])
+def test_cart_replies_match_sequential_fold(spark, seed, piece):
     events = random_events(seed)
     _, expected = sequential_fold(events)
-    out = carts.cart_update_replies(example.frame(spark, "cart_events", events), example.frame(spark, "products", PRODUCTS))
+    out = carts.cart_update_replies(example.frame(spark, "cart_events", events), example.frame(spark, "products", PRODUCTS), piece)
     got = {(r.cart_id, r.seq): (r.grand_total, r.new_subtotal, r.cart_empty) for r in out.collect()}
     assert got == expected
     assert {r.status for r in out.collect()} == {"success"}
