@@ -169,22 +169,30 @@ def customer_order_lookup(checkouts: DataFrame, orders: DataFrame, items: DataFr
     breaks, blank ones dropped, one per distinct text.  A key matches
     orders of any status whose stored email equals it ignoring case and
     accents (stored white space counts).  Each match lists the order's
-    lines and its rank among the key's orders, newest first.  The rank is
-    computed without a window per email (see ``rank_within``), so one email
-    with a great many orders does not stall a task.
+    lines and its rank among the key's orders, newest first.
+
+    Only distinct spellings are compared ignoring case and accents; orders
+    then join on the exact text.  The rank is computed without a window per
+    email (see ``rank_within``), so one email with a great many orders does
+    not stall a task, and lines are attached after it.
     """
     keys = (
         checkouts.select(strip_chars("email", FORM_TRIM_CHARS).alias("lookup_email"))
         .filter(~is_blank("lookup_email"))
         .distinct()
     )
+    spellings = orders.select(F.col("email").alias("_spelling")).distinct()
+    same = keys.join(spellings, name_key("lookup_email") == name_key("_spelling"))
     heads = orders.select("id", "email", "scout_name", "status", "order_date", "total_amount")
-    matched = keys.join(heads, name_key(keys["lookup_email"]) == name_key(heads["email"]), "inner")
+    matched = heads.join(same, heads["email"] == same["_spelling"]).drop("email", "_spelling")
+    ranked = rank_within(
+        matched, ["lookup_email"], [F.col("order_date").desc_nulls_last(), F.col("id").asc()], "rank_in_email"
+    )
     nested = _nested_lines(
         items, [("product_name", "product_name"), ("quantity", "quantity"), ("subtotal", "subtotal")]
     )
     empty = F.array().cast("array<struct<product_name:string,quantity:int,subtotal:decimal(10,2)>>")
-    with_lines = matched.join(nested.select("order_id", "lines"), matched["id"] == nested["order_id"], "left").select(
+    return ranked.join(nested.select("order_id", "lines"), ranked["id"] == nested["order_id"], "left").select(
         "lookup_email",
         "id",
         "scout_name",
@@ -192,11 +200,8 @@ def customer_order_lookup(checkouts: DataFrame, orders: DataFrame, items: DataFr
         "order_date",
         "total_amount",
         F.coalesce(F.col("lines"), empty).alias("lines"),
+        "rank_in_email",
     )
-    ranked = rank_within(
-        with_lines, ["lookup_email"], [F.col("order_date").desc_nulls_last(), F.col("id").asc()], "rank_in_email"
-    )
-    return ranked.select(*with_lines.columns, "rank_in_email")
 
 
 def order_labels(orders: DataFrame, items: DataFrame) -> DataFrame:

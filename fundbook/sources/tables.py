@@ -37,23 +37,45 @@ def scan_table(
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(location, table, prefix))
 
 
+def key_ranges(column: str, lowest: int, highest: int, parts: int) -> list[str]:
+    """SQL conditions that cut a table into ranges of a whole-number column.
+
+    Every row meets exactly one of them: rows without a value belong to the
+    first range, and the outer ranges are open, so rows added after
+    ``lowest`` and ``highest`` were read are not lost.
+    """
+    parts = max(1, min(parts, highest - lowest + 1))
+    bounds = [lowest + (highest - lowest + 1) * i // parts for i in range(1, parts)]
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
+
+
 def scan_jdbc(
     spark: SparkSession,
     url: str,
     table: str,
     prefix: str | None = None,
     properties: dict[str, str] | None = None,
+    connections: int = 1,
 ) -> DataFrame:
     """Read one table from a live SQL database over JDBC.
 
-    The declared schema is applied as a cast on top of the database's own
-    types so that downstream operators see the same columns either way.
+    With several ``connections`` the table is read in as many ranges of its
+    first column, side by side; it must be a whole number.  The declared
+    schema is applied as a cast on top of the database's own types so that
+    downstream operators see the same columns either way.
     """
-    reader = spark.read.format("jdbc").option("url", url)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    raw = reader.option("dbtable", table_name(table, prefix)).load()
-    schema = SCHEMAS[table]
+    name, schema = table_name(table, prefix), SCHEMAS[table]
+    if connections > 1:
+        key = schema.fields[0].name
+        ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) ends"
+        low, high = spark.read.jdbc(url, ends, properties=properties).first()
+        ranges = key_ranges(key, int(low or 0), int(high or 0), connections)
+        raw = spark.read.jdbc(url, name, predicates=ranges, properties=properties)
+    else:
+        raw = spark.read.jdbc(url, name, properties=properties)
     return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
