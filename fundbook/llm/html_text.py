@@ -24,15 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-#: Comments, a self-closed svg (which is empty), elements skipped with their content, other tags, and a tag cut off by the page's end.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<svg(?=[\s/])[^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*(?<=/)>"
-    r"|<(script|style|noscript|template|svg|iframe|title|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>"
-    r"|<[a-z/][^<>]*\Z",
-    re.I | re.S,
-)
+#: What starts a comment, a declaration or a tag; and what ends a tag or opens a quoted value in it.
+_OPEN = re.compile(r"<!--|<[!?]|<(/?)([a-z][a-z0-9:-]*)", re.I)
+_STOP = re.compile(r">|=\s*([\"'])")
+#: Elements skipped with their content, and their end tags.
+_SKIPPED = {
+    name: re.compile(rf"</{name}\s*>", re.I)
+    for name in "script style noscript template svg iframe title textarea select".split()
+}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Tags inside a line of text: they don't end a block.
 INLINE = frozenset(
@@ -43,7 +42,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: A new one ends an open one of the same name.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
-PATH_SLOTS, WORD_SLOTS, PLAIN = 96, 32, 4
+PATH_SLOTS, WORD_SLOTS, PLAIN = 96, 64, 4
 INPUTS = PATH_SLOTS + WORD_SLOTS + PLAIN
 HIDDEN = 16
 
@@ -55,6 +54,49 @@ def _marks(name: str, attributes: str) -> tuple[str, ...]:
     return (f"<{name}>", *re.findall("[a-z]+", named))
 
 
+def page_tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """(start, end, "/" of an end tag, name, attributes) of each tag.
+    Comments and skipped elements come as one tag without a name.
+
+    A quote counts only right after ``=``.  One that does not close, or only
+    in another tag, ends with its own tag.  What was not found once is not
+    searched again, so the time grows with the page's length.
+    """
+    missing: set[str] = set()
+
+    def find(what: str, start: int) -> int:
+        at = -1 if what in missing else page.find(what, start)
+        if at < 0:
+            missing.add(what)
+        return at
+
+    def tag_end(at: int) -> int:
+        while (stop := _STOP.search(page, at)) and stop[1]:
+            close = find(stop[1], stop.end())
+            if close < 0 or page[close + 1 : close + 2] not in " \t\r\n\f/>" and page.find(">", stop.end(), close) >= 0:
+                return find(">", stop.end()) + 1 or len(page)
+            at = close + 1
+        return stop.end() if stop else len(page)
+
+    at = 0
+    while tag := _OPEN.search(page, at):
+        name, start = (tag[2] or "").lower(), tag.start()
+        if name:
+            at = tag_end(tag.end())
+            attributes = page[tag.end() : at - 1]
+            if name in _SKIPPED and not tag[1]:
+                if not (name == "svg" and attributes.endswith("/")):  # a self-closed svg is empty
+                    close = _SKIPPED[name].search(page, at)
+                    at = close.end() if close else len(page)
+                name = ""
+            yield start, at, tag[1], name, attributes
+        else:
+            last = "-->" if tag[0] == "<!--" else ">"
+            close = find(last, start + 2 if last == "-->" else start)
+            at = close + len(last) if close >= 0 else len(page)
+            yield start, at, "", "", ""
+
+
 def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
     """(text, tag path, characters inside links) of each leaf block with text."""
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -71,29 +113,28 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
         pieces.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            piece = page[at : token.start()]
+    for start, end, closing, name, attributes in page_tags(page):
+        if start > at:
+            piece = page[at:start]
             pieces.append(piece)
             linked += len(piece) if in_link else 0
-        at = token.end()
-        name = (token[3] or "").lower()
+        at = end
         if not name:
             continue
         if name in INLINE:
             if name == "a":
-                in_link = not token[2]
+                in_link = not closing
             if name == "br":
                 pieces.append(" ")
             continue
         close()
         in_link = 0
-        if token[2] or name in SIBLINGS:
+        if closing or name in SIBLINGS:
             open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if open_at is not None and (token[2] or all(s[0] in SIBLINGS for s in stack[open_at:])):
+            if open_at is not None and (closing or all(s[0] in SIBLINGS for s in stack[open_at:])):
                 del stack[open_at:]
-        if not token[2] and name not in VOID:
-            stack.append((name, _marks(name, token[4])))
+        if not closing and name not in VOID:
+            stack.append((name, _marks(name, attributes)))
     pieces.append(page[at:])
     close()
     return blocks
@@ -194,8 +235,8 @@ class BlockLabeller:
         chance = self._forward(x, mask)[1]
         return [chance[: len(rows), k] for k, rows in enumerate(sequences)]
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 160, batch: int = 32, rate: float = 0.02) -> None:
-        """Adam on the cross-entropy of all blocks."""
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 400, batch: int = 32, rate: float = 0.03) -> None:
+        """Adam on the cross-entropy of all blocks; the rate falls in the second half."""
         rng = np.random.default_rng(11)
         first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
         for step in range(1, steps + 1):
@@ -215,18 +256,20 @@ class BlockLabeller:
             for w, g, a, b in zip(self.weights, gradients, first, second):
                 a += 0.1 * (g - a)
                 b += 0.01 * (g * g - b)
-                w -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-8)
+                w -= rate * min(1, 2 - 2 * step / (steps + 1)) * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-8)
 
 
 #: Layouts of made-up training pages: containers of main text, and of everything else with words typical of it.
 MAIN = ("article", "main", 'div class="content"', 'div class="post-body"', 'div class="entry-content"', 'section class="article-body"', 'div id="main-text"')
+#: Pages that don't mark their main text: a plain element, a table's cell, or the body itself.
+PLAIN_LAYOUTS = ("div", "div", "td", "", "", "")
 OTHER_BEFORE = {
     "nav": "home about products contact login", 'ul class="menu"': "home news sports archive search", "header": "welcome site sign in register",
     'div class="ad"': "buy now offer sale sponsored", 'div class="cookie-notice"': "we use cookies accept settings", 'div class="banner"': "subscribe newsletter free trial",
     'form class="search"': "search go email password submit", 'div class="breadcrumbs"': "home category section",
 }
 OTHER_AFTER = {
-    "footer": "copyright © all rights reserved terms privacy", "aside": "related popular more stories", 'div class="sidebar"': "recent posts tags archive",
+    "footer": "copyright © 2020 all rights reserved terms privacy", "aside": "related popular more stories", 'div class="sidebar"': "recent posts tags archive",
     'div class="comments"': "reply great post thanks i agree", 'section id="comments"': "wrote on said reply report", 'div class="related"': "you may also like read more",
     "form": "leave a comment name email submit", 'div class="ad"': "advertisement buy now", 'div class="share"': "share tweet print", 'div class="promo"': "offer sale discount",
 }
@@ -238,31 +281,43 @@ def training_page(rng: random.Random) -> tuple[str, set[str]]:
     word = lambda: "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4)))
     prose = lambda most: " ".join(word() for _ in range(rng.randint(2, most))).capitalize() + rng.choice(["."] * 5 + ["", "?"])
     main: set[str] = set()
+    container = rng.choice(MAIN + ("article",) * 4 + PLAIN_LAYOUTS)
 
     def other(tag: str, typical: str) -> str:
         name = tag.split()[0]
-        texts = [rng.choice([prose(12), prose(40), " ".join(rng.sample(typical.split(), 2)), typical]) for _ in range(rng.randint(1, 5))]
+        heading = rng.choice(["", "", f"<h3>{' '.join(typical.split()[:2])}</h3>"])
+        short = [" ".join(rng.sample(typical.split(), 2)), typical]
+        if container in PLAIN_LAYOUTS and rng.random() < 0.6:  # only the words tell
+            return f"<div>{rng.choice([' '.join(f'<a href=/>{w}</a>' for w in typical.split()), ' '.join(w for w in typical.split() if rng.random() < 0.8).capitalize()])}</div>"
+        texts = [rng.choice([prose(12), prose(40), *short]) for _ in range(rng.randint(1, 5))]
         inner = {
             0: "".join(f"<li><a href='/{word()}'>{t}</a></li>" for t in texts), 1: "".join(f"<p>{t}</p>" for t in texts), 2: texts[0],
         }[rng.randint(0, 2)]
-        return f"<{tag}>{inner}</{name}>"
+        return f"<{tag}>{heading}{inner}</{name}>"
 
     def body() -> str:
         out = []
         for _ in range(rng.randint(1, 12)):
             text = prose(rng.choice([8, 60, 90]))
+            if rng.random() < 0.05:  # some texts repeat a word or a line
+                text = " ".join([word()] * rng.randint(3, 60))
             main.add(text)
-            out.append({0: f"<h2>{text}</h2>", 1: f"<li>{text}</li>", 2: f"<p><b>{text}<br>", 3: f"<blockquote>{text}</blockquote>"}.get(rng.randint(0, 14), f"<p>{text}</p>"))
+            out += rng.choice([1] * 30 + [12]) * [{0: f"<h2>{text}</h2>", 1: f"<li>{text}</li>", 2: f"<p><b>{text}<br>", 3: f"<blockquote>{text}</blockquote>"}.get(rng.randint(0, 14), f"<p>{text}</p>")]
             if rng.random() < 0.06:
                 out.append(other('div class="ad"', "advertisement buy now"))
         title = prose(9)
         main.add(title)
-        return rng.choice([f"<h1>{title}</h1>", f"<h2>{title}</h2>"]) + "".join(out)
+        # Comments, related links and notices often stand inside the container.
+        inside = [other(*rng.choice(list(OTHER_AFTER.items()))) for _ in range(rng.choice([0, 0, 1, 2]))]
+        notice = other(*rng.choice(list(OTHER_BEFORE.items()))) if rng.random() < 0.1 else ""
+        return notice + rng.choice([f"<h1>{title}</h1>", f"<h2>{title}</h2>"]) + "".join(out + inside)
 
-    tag = rng.choice(MAIN + ("article",) * 4)
     before = [other(*rng.choice(list(OTHER_BEFORE.items()))) for _ in range(rng.randint(0, 4))]
     after = [other(*rng.choice(list(OTHER_AFTER.items()))) for _ in range(rng.randint(0, 4))]
-    core = f"<{tag}>{body()}</{tag.split()[0]}>"
+    core = f"<{container}>{body()}</{container.split()[0]}>" if container else body()
+    if container == "td":
+        side = f"<td>{''.join(before)}</td>" if rng.random() < 0.5 else ""
+        core, before = f"<table><tr>{side}{core}</tr></table>", [] if side else before
     if rng.random() < 0.3:
         core = f'<div class="{rng.choice(["wrapper", "container", "page"])}">{core}</div>'
     return f"<html><head><title>{word()}</title></head><body>{''.join(before)}{core}{''.join(after)}</body></html>", main
@@ -280,9 +335,9 @@ def labelled_pages(n: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
 
 @functools.cache
 def trained_labeller() -> BlockLabeller:
-    """Fitted on 600 made-up pages; the same weights every time."""
+    """Fitted on 2,000 made-up pages; the same weights every time."""
     labeller = BlockLabeller()
-    labeller.fit(labelled_pages(600, seed=3))
+    labeller.fit(labelled_pages(2000, seed=3))
     return labeller
 
 

@@ -57,13 +57,13 @@ class WordTokenizer:
     White space separates tokens there, so a text's ids are those of its
     words in turn, and most words repeat: a dictionary gives the ids of known
     ones.  Words with other than Western letters go through the
-    whole tokenizer.
+    whole tokenizer, and so do texts that hold one of its special tokens.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
@@ -87,6 +87,11 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in turn, and where each text's ids start
         (one more entry marks the end).  Each distinct word is looked up once."""
+        marked = pc.match_substring_regex(texts, self.special, ignore_case=True).to_pylist() if self.special else []
+        if any(marked):
+            whole = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            parts = [whole(t) if m else self.encode(pa.array([t]))[0] for t, m in zip(texts.to_pylist(), marked)]
+            return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         # One letter's lower case depends on the library.
         lower = texts if pc.any(pc.match_substring(texts, "\u0130")).as_py() else pc.utf8_lower(texts)
         # A comma or full stop after a letter is a part of its own; parted here, fewer words differ.

@@ -102,7 +102,8 @@ def first_fit(lengths) -> list[int]:
 
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = [(i, t) for i, t in enumerate([None, "", "Ünï ΣΑΣ İx don't 12,5.", *texts(7, 30, 300), *texts(8, 2, 3000)])]
+    special = ["a<|endoftext|>b <|startoftext|>", "<|EndOfText|> <| x |>", "<|endoftext|>" * 3]
+    rows = [(i, t) for i, t in enumerate([None, "", "Ünï ΣΑΣ İx don't 12,5.", *special, *texts(7, 30, 300), *texts(8, 2, 3000)])]
     got = packing.pack_documents(spark.createDataFrame(rows, DOCS), path, keep_ids=True).toPandas()
     tokenizer = Tokenizer.from_file(path)
     for i, text in rows:
