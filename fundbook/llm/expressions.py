@@ -3,6 +3,7 @@
 * :func:`let`         evaluate a value once and use it several times
 * :func:`word_count` / :func:`words`   words between ASCII white space
 * :func:`lower_ascii` lower-case A-Z and nothing else
+* :func:`run_along`   a running sum or maximum along an array
 * :func:`find_spans`  where a pattern matches, in code points
 * :func:`spans_text`  spans as one comma-joined string
 """
@@ -21,6 +22,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Code points of surrounding text kept with a span.
 CONTEXT = 24
+#: Elements of an array that a running value passes at a time.
+BLOCK = 64
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,text:string,before:string,after:string>>"
 
 
@@ -57,6 +60,33 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def in_blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements, empty for an empty one."""
+    firsts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.transform(firsts, lambda first: F.slice(values, first + 1, BLOCK))
+
+
+def run_along(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over 0 and all whole numbers before each element; a last
+    entry covers all of them.
+
+    Appending to an array copies it, so long arrays go block by block: first
+    each block's total, then the entries inside each block.
+    """
+
+    def entries(part: Column, start: Column) -> Column:
+        step = lambda acc, x: F.struct(
+            combine(acc["at"], x).alias("at"), F.concat(acc["seen"], F.array(acc["at"])).alias("seen")
+        )
+        return F.aggregate(part, F.struct(start.alias("at"), F.array().cast("array<int>").alias("seen")), step)["seen"]
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: combine(x, y)))
+        return F.flatten(F.zip_with(blocks, entries(totals, F.lit(0)), entries))
+
+    return let(F.concat(values, F.array(F.lit(0))), lambda v: let(in_blocks(v), joined))
+
+
 def find_spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` with their positions
     in code points (end exclusive), and a little of the text around them.
@@ -66,26 +96,26 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
     """
 
     def located(gaps: Column) -> Column:
-        hits = F.transform(
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-            lambda hit, i: F.struct(hit.alias("text"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")),
-        )
-
-        def add(acc: Column, hit: Column) -> Column:
-            start = acc["pos"] + F.length(hit["gap"])
-            end = start + F.length(hit["text"])
-            span = F.struct(
-                F.lit(kind).alias("kind"),
-                start.alias("start"),
-                end.alias("end"),
-                hit["text"].alias("text"),
-                F.substring(hit["gap"], -CONTEXT, CONTEXT).alias("before"),
-                F.substring(hit["next"], 1, CONTEXT).alias("after"),
-            )
-            return F.struct(end.alias("pos"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-        start = F.struct(F.lit(0).alias("pos"), no_spans().alias("spans"))
-        return F.aggregate(hits, start, add)["spans"]
+        def spans(hits: Column) -> Column:
+            def span(before: Column) -> Callable[[Column, Column], Column]:
+                def made(hit: Column, i: Column) -> Column:
+                    gap = F.get(gaps, i)
+                    start = F.get(before, i) + F.length(gap)
+                    return F.struct(
+                        F.lit(kind).alias("kind"),
+                        start.alias("start"),
+                        (start + F.length(hit)).alias("end"),
+                        hit.alias("text"),
+                        F.substring(gap, -CONTEXT, CONTEXT).alias("before"),
+                        F.substring(F.get(gaps, i + 1), 1, CONTEXT).alias("after"),
+                    )
+
+                return made
+
+            sizes = F.transform(hits, lambda hit, i: F.length(hit) + F.length(F.get(gaps, i)))
+            return let(run_along(sizes, lambda a, b: a + b), lambda before: F.transform(hits, span(before)))
+
+        return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
     return F.when(text.rlike(pattern), let(F.split(text, pattern, -1), located)).otherwise(no_spans())
 

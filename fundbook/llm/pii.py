@@ -21,7 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundbook.llm.expressions import find_spans, let, no_spans, spans_text
+from fundbook.llm.expressions import BLOCK, find_spans, in_blocks, let, no_spans, run_along, spans_text
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -226,14 +226,57 @@ def is_likely(model: PiiModel, span: Column) -> Column:
     return let(features, lambda read: _score(model.trees, read)) >= least
 
 
+def _by_start(spans: Column) -> Column:
+    """Spans by start, the longest first."""
+    order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])
+    return F.array_sort(spans, order)
+
+
 def _without_overlaps(spans: Column) -> Column:
     """Spans by start; one that starts inside the last kept span goes."""
-    empty = F.struct(F.lit(-1).alias("end"), F.filter(spans, lambda _: F.lit(False)).alias("kept"))
+    none = F.filter(spans, lambda _: F.lit(False))
+    state = lambda end, kept: F.struct(end.alias("end"), kept.alias("kept"))
     keep = lambda acc, s: F.when(
-        s["start"] >= acc["end"], F.struct(s["end"].alias("end"), F.concat(acc["kept"], F.array(s)).alias("kept"))
+        s["start"] >= acc["end"], state(s["end"], F.concat(acc["kept"], F.array(s)))
     ).otherwise(acc)
-    by_start = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])
-    return F.aggregate(F.array_sort(spans, by_start), empty, keep)["kept"]
+
+    def keep_block(acc: Column, block: Column) -> Column:
+        return let(
+            F.aggregate(block, state(acc["end"], none), keep),
+            lambda own: state(own["end"], F.concat(acc["kept"], F.array(own["kept"]))),
+        )
+
+    start = state(F.lit(-1), F.filter(F.array(none), lambda _: F.lit(False)))
+    return F.flatten(let(_by_start(spans), lambda ordered: F.aggregate(in_blocks(ordered), start, keep_block))["kept"])
+
+
+def _apart_from(candidates: Column, base: Column) -> Column:
+    """Candidates that overlap no base span.
+
+    Both go into one array by start.  A candidate is free if the base spans
+    before it end by its start and those after it start no earlier than its
+    end; running maxima along the array, both ways, give these places.
+    """
+    far = F.lit(2**31 - 1)
+    marked = lambda spans, is_base: F.transform(
+        spans, lambda s: F.struct(s["start"].alias("start"), F.lit(not is_base).alias("loose"), s["end"].alias("end"), s.alias("span"))
+    )
+
+    def free(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda s: F.when(s["loose"], F.lit(0)).otherwise(s["end"]))
+        starts = F.transform(F.reverse(ordered), lambda s: F.when(s["loose"], F.lit(0)).otherwise(far - s["start"]))
+        places = F.struct(run_along(ends, F.greatest).alias("before"), run_along(starts, F.greatest).alias("after"))
+
+        def kept(at: Column) -> Column:
+            apart = lambda s, i: s["loose"] & (F.get(at["before"], i) <= s["start"]) & (
+                far - F.get(at["after"], F.size(ordered) - 1 - i) >= s["end"]
+            )
+            return F.transform(F.filter(ordered, apart), lambda s: s["span"])
+
+        return let(places, kept)
+
+    both = F.concat(marked(base, True), marked(candidates, False))
+    return F.when((F.size(base) == 0) | (F.size(candidates) == 0), candidates).otherwise(let(F.sort_array(both), free))
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -249,8 +292,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     alike; columns named like the added ones are replaced.
     """
     def selected(base: Column) -> Column:
-        free = lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        likely = F.filter(loose_spans(F.col("text")), lambda c: free(c) & is_likely(model, c))
+        free = let(loose_spans(F.col("text")), lambda loose: _apart_from(loose, base))
+        likely = F.filter(free, lambda c: is_likely(model, c))
         added = let(likely, lambda x: F.when(F.size(x) > 1, _without_overlaps(x)).otherwise(x))
         return F.struct(base.alias("base"), added.alias("added"))
 
@@ -265,16 +308,28 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets."""
 
-    def cut(acc: Column, s: Column) -> Column:
-        start = F.greatest(s["start"], acc["pos"])
-        gap = F.substr(text, acc["pos"] + 1, start - acc["pos"])
-        mark = F.when(s["end"] > acc["pos"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(s["end"], acc["pos"]).alias("pos"), F.concat(acc["out"], gap, mark).alias("out"))
+    def cut(ordered: Column) -> Column:
+        def written(reach: Column) -> Column:  # how far the text is done before each span
+            def block(first: Column) -> Column:
+                base, end = F.get(reach, first), F.get(reach, F.least(first + BLOCK, F.size(ordered)))
+
+                def piece(own: Column, s: Column, pos: Column) -> Column:
+                    gap = F.substr(own, pos - base + 1, F.greatest(s["start"], pos) - pos)
+                    mark = F.when(s["end"] > pos, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+                    return F.concat(gap, mark)
+
+                spans_here = F.slice(ordered, first + 1, BLOCK)
+                return let(
+                    F.substr(text, base + 1, end - base),
+                    lambda own: F.array_join(F.transform(spans_here, lambda s, i: piece(own, s, F.get(reach, first + i))), ""),
+                )
+
+            firsts = F.sequence(F.lit(0), F.greatest(F.size(ordered) - 1, F.lit(0)), F.lit(BLOCK))
+            return F.concat(F.array_join(F.transform(firsts, block), ""), F.substr(text, F.element_at(reach, -1) + 1))
+
+        return let(run_along(F.transform(ordered, lambda s: s["end"]), F.greatest), written)
 
-    ordered = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
-    start = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
-    rest = lambda acc: F.concat(acc["out"], F.substr(text, acc["pos"] + 1))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, cut, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(_by_start(spans), cut)).otherwise(text)
 
 
 def document_pii(spark: SparkSession, sf_dir: str) -> DataFrame:
