@@ -6,8 +6,9 @@ documents are cut into small shards, and Sainte-Lague apportionment gives
 every shard an integer number of blocks by highest quotients.  A shard lays
 its documents in seeded order, as a ring, and takes its blocks from the
 start: whole passes first, then part of one.  The document at which that part
-ends is taken whole or not at all, by chance in proportion to the words due;
-only one that is long for its source is cut.
+ends is taken whole or not at all.  What it has too much or too little goes on
+to the source's next such document, so a source misses its target by one
+document at most; only one that alone would move it too far is cut.
 
 Shards hold a bounded number of documents, so a source with a third of all
 rows is spread over as many tasks as its size asks for.  The driver sees
@@ -23,15 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundbook.llm.expressions import word_count
-from fundbook.operators.relational import number_rows
+from fundbook.operators.relational import number_rows, running_sum_within
 from fundbook.sources.storage import materialize
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 32
 SHARD_DOCS = 64
-#: Standard deviation, as a share of a source's target, that whole documents at the shards' ends may cause at most.
-END_DEVIATION = 0.005
+#: How far whole documents at the shards' ends may move a source from its target, as a share of it.
+END_DEVIATION = 0.01
+#: Steps in which the share of a document that is due is counted.
+SHARE_STEPS = 1 << 20
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
@@ -139,24 +142,44 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed
     whole = F.expr("quota div shard_size")
     every = F.col("size") * F.col("copies")
     due = F.least(F.greatest(F.col("quota") % F.col("shard_size") - F.col("before"), F.lit(0)), every)
-    # All or nothing of n words deviates by n / 2 at most, once per shard.
-    longest = 2 * END_DEVIATION * F.col("target") / F.sqrt(F.ceil(F.col("n_docs") / SHARD_DOCS))
-    drawn = F.pmod(F.xxhash64("_key", F.lit("end")), F.greatest(every, F.lit(1)))
-    part = F.when(every > longest, due).when(drawn < due, every).otherwise(0)
-    taken = F.when(F.col("size") > 0, whole * F.col("size") + F.round(part / F.col("copies")).cast("long"))
-    dealt = (
+    dealt = materialize(
         placed.withColumn("before", before)
         .join(quotas, ["place", "shard"])
         .select(
-            F.col("doc_id").alias("_doc"), F.col("_key").alias("_match"),
-            "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"),
-        )
+            "place", F.col("doc_id").alias("_doc"), F.col("_key").alias("_match"), "size", "source_size", "target", "copies",
+            F.when(F.col("size") > 0, whole * F.col("size")).otherwise(0).alias("passes"),
+            F.when(F.col("size") > 0, due).otherwise(0).alias("due"), every.alias("every"),
+        ),
+        "mix_dealt",
+    )
+    dealt = dealt.join(_whole_ends(dealt), ["_match", "_doc"], "left")
+    part = F.when(F.col("taken_whole").isNull(), F.col("due")).when(F.col("taken_whole"), F.col("every")).otherwise(0)
+    dealt = dealt.select(
+        "_doc", "_match", "size", "source_size", "target",
+        (F.col("passes") + F.round(part / F.col("copies")).cast("long")).cast("long").alias("taken"),
     )
     return rows.join(dealt, (F.col("_key") == F.col("_match")) & F.col("doc_id").eqNullSafe(F.col("_doc"))).drop(
         "_key", "_match", "_doc"
     )
 
 
+def _whole_ends(dealt: DataFrame) -> DataFrame:
+    """For documents of which a part is due: whether to take them whole.
+
+    They line up by size.  Along the line the shares due add up, and each
+    time the sum passes a whole number, that document is taken.  So after any
+    of them as many are taken as due, to within one, and their words differ
+    by one document at most.
+    """
+    share = F.floor(F.col("due") * SHARE_STEPS / F.col("every")).cast("long")
+    ends = dealt.where(
+        F.col("due").between(1, F.col("every") - 1) & (F.col("every") <= END_DEVIATION * F.col("target")) & F.col("_doc").isNotNull()
+    ).select("place", "_match", "_doc", "every", share.alias("share"))
+    summed = running_sum_within(ends, ["place"], ["every", "_match"], {"along": F.col("share")})
+    passed = lambda c: F.floor((c + SHARE_STEPS // 2) / SHARE_STEPS)
+    return summed.select("_match", "_doc", (passed(F.col("along")) > passed(F.col("along") - F.col("share"))).alias("taken_whole"))
+
+
 def first_words(text: Column, n: Column) -> Column:
     """A text up to the end of its n-th word, white space kept."""
     pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
