@@ -34,7 +34,7 @@ def test_tags_end_where_browsers_end_them():
     texts = lambda page: [text for text, _, _ in html_text.page_blocks(page)]
     assert texts("<p title='a > b' id=x>One</p><!-- <p>no --><p title = \"it's\">Two</p><p x='>Three</p>") == ["One", "Two", "Three"]
     assert texts("<p>One<p title=\"never closed>Two</p><p>3 < 4 &lt; 5</p><!DOCTYPE html><p>Six <b") == ["One", "Two", "3 < 4 < 5", "Six"]
-    assert texts("") == texts("<") [1:] == texts("<!-- open") == []
+    assert texts("") == texts("<!-- open") == [] and texts("<") == ["<"]
 
 
 def test_open_quotes_take_linear_time():
