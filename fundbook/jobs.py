@@ -30,6 +30,7 @@ JOBS = {
     "split_order_lineage": orders.split_order_lineage,
     "key_violations": orders.key_violations,
     "localize_order_dates": orders.localize_order_dates,
+    "products_bought_together": orders.products_bought_together,
     "escape_text_columns": orders.escape_text_columns,
     "payment_links": orders.payment_links,
     # stock
@@ -43,6 +44,8 @@ JOBS = {
     "calendar_labels": stock.calendar_labels,
     "restore_statements": stock.restore_statements,
     "low_stock_items": stock.low_stock_items,
+    "sale_batch_costs": stock.sale_batch_costs,
+    "order_fulfilment_plan": stock.order_fulfilment_plan,
     # booth shifts
     "shift_report": shifts.shift_report,
     "seller_shift_earnings": shifts.seller_shift_earnings,
@@ -87,6 +90,7 @@ JOBS = {
     "unpaid_balances": orders.unpaid_balances,
     "ledger_entry_lookup": changes.ledger_entry_lookup,
     # repairs
+    "renamed_product_repair": cleanup.renamed_product_repair,
     "seller_name_cleanup": cleanup.seller_name_cleanup,
     "restore_deleted_entries": cleanup.restore_deleted_entries,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundbook.operators import display, orders as ops, quality
+from fundbook.operators import baskets, display, orders as ops, quality
 from fundbook.sources.tables import Tables
 
 # Default payment link parts: the payment page, the note text put before
@@ -273,3 +273,27 @@ SELECT shown AS scout_name, buyer, count(*) AS order_count,
        min(order_date) AS oldest_order, list(id ORDER BY id) AS order_ids
 FROM named GROUP BY shown, buyer
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that buyers order together, with their lift."""
+    t = Tables(spark, tables_dir)
+    return baskets.products_bought_together(t.order_items, t.shop_orders)
+
+
+# Reference SQL (DuckDB) for product pairs, built on the split-order SQL.
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH families AS ({SPLIT_ORDER_LINEAGE_SQL}), lines AS (
+  SELECT coalesce(f.root_id, o.id) AS basket, i.product_name, lower(strip_accents(i.product_name)) AS k
+  FROM order_items i JOIN shop_orders o ON o.id = i.order_id AND lower(o.status) <> 'cancelled'
+  LEFT JOIN families f ON f.id = o.id
+  WHERE i.product_name IS NOT NULL
+), names AS (SELECT k, min(product_name) AS product FROM lines GROUP BY k),
+held AS (SELECT DISTINCT basket, product FROM lines JOIN names USING (k)),
+single AS (SELECT product, count(*) AS n FROM held GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS together, any_value(sa.n) AS baskets_a, any_value(sb.n) AS baskets_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT basket) FROM held) / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM held a JOIN held b ON a.basket = b.basket AND a.product < b.product
+JOIN single sa ON sa.product = a.product JOIN single sb ON sb.product = b.product
+GROUP BY 1, 2
+"""

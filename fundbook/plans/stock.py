@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundbook.operators import display, stock as ops
+from fundbook.operators import allocation, display, stock as ops
 from fundbook.sources.storage import run_dir, write_table
 from fundbook.sources.tables import Tables
 
@@ -206,3 +206,70 @@ SELECT product_name, day, CAST(bought AS BIGINT) AS bought, CAST(booth AS BIGINT
        CAST(sum(bought - booth - online) OVER (PARTITION BY product_name ORDER BY day NULLS FIRST) AS BIGINT) AS balance
 FROM days
 """
+
+
+def sale_batch_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of every sale's goods, oldest stock first."""
+    t = Tables(spark, tables_dir)
+    return allocation.sale_batch_costs(t.purchases, t.shift_sales, t.order_items, t.shop_orders, t.products)
+
+
+def order_fulfilment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that the stock can fill, oldest order first."""
+    t = Tables(spark, tables_dir)
+    return allocation.order_fulfilment_plan(t.purchases, t.shift_sales, t.order_items, t.shop_orders, t.products)
+
+
+# Reference SQL (DuckDB) for the cost of goods: every sale meets every
+# purchase whose stretch of units overlaps its own.
+SALE_BATCH_COSTS_SQL = """
+WITH names AS (
+  SELECT lower(strip_accents(product_name)) AS k, min(product_name) AS product_name
+  FROM purchases WHERE product_name IS NOT NULL GROUP BY 1
+), supply AS (
+  SELECT lower(strip_accents(product_name)) AS k, qty_purchased AS q, coalesce(unit_purchase_price, 0) AS price,
+         sum(qty_purchased) OVER (PARTITION BY lower(strip_accents(product_name))
+           ORDER BY purchase_date NULLS FIRST, row_id ROWS UNBOUNDED PRECEDING) AS hi
+  FROM purchases WHERE qty_purchased > 0 AND product_name IS NOT NULL
+), sales AS (
+  SELECT 'booth' AS source, row_id AS sale_id, lower(strip_accents(product_name)) AS k, qty_sold AS units, shift_date AS day
+  FROM shift_sales WHERE qty_sold > 0
+  UNION ALL
+  SELECT 'online', i.id, lower(strip_accents(p.internal_name)), sum(i.quantity),
+         CAST(timezone('America/Los_Angeles', timezone('UTC', o.order_date)) AS DATE)
+  FROM order_items i JOIN shop_orders o ON o.id = i.order_id AND lower(o.status) <> 'cancelled'
+  JOIN products p ON lower(strip_accents(p.name)) = lower(strip_accents(i.product_name))
+  WHERE i.quantity > 0 GROUP BY ALL
+), queued AS (
+  SELECT source, sale_id, n.product_name, k, units, sum(units) OVER (
+    PARTITION BY k ORDER BY day NULLS FIRST, source, sale_id ROWS UNBOUNDED PRECEDING) AS hi
+  FROM sales JOIN names n USING (k)
+), taken AS (
+  SELECT s.source, s.sale_id, s.product_name, s.units, b.price,
+         CASE WHEN b.k IS NOT NULL THEN least(s.hi, b.hi) - greatest(s.hi - s.units, b.hi - b.q) END AS n
+  FROM queued s LEFT JOIN supply b ON b.k = s.k AND b.hi > s.hi - s.units AND b.hi - b.q < s.hi
+)
+SELECT source, sale_id, product_name, CAST(units AS BIGINT) AS units,
+       CAST(coalesce(sum(n * price), 0) AS DECIMAL(20,2)) AS cost, CAST(units - coalesce(sum(n), 0) AS BIGINT) AS uncosted_units
+FROM taken GROUP BY source, sale_id, product_name, units
+"""
+
+# Reference SQL (DuckDB) for the packing plan, built on the stock SQL.
+ORDER_FULFILMENT_PLAN_SQL = f"""
+WITH stock AS (
+  SELECT lower(strip_accents(product_name)) AS k, greatest(total_purchased - shift_sold, 0) AS stock
+  FROM ({INVENTORY_SQL}) WHERE product_name IS NOT NULL
+), needs AS (
+  SELECT o.id, o.order_date, lower(strip_accents(p.internal_name)) AS k, sum(greatest(coalesce(i.quantity, 0), 0)) AS units
+  FROM order_items i JOIN shop_orders o ON o.id = i.order_id AND lower(o.status) <> 'cancelled'
+  LEFT JOIN products p ON lower(strip_accents(p.name)) = lower(strip_accents(i.product_name))
+  GROUP BY ALL
+), queued AS (
+  SELECT *, sum(units) OVER (PARTITION BY k ORDER BY order_date NULLS LAST, id ROWS UNBOUNDED PRECEDING) - units AS before
+  FROM needs
+), served AS (
+  SELECT id, units, greatest(least(units, coalesce(stock, 0) - before), 0) AS got FROM queued LEFT JOIN stock USING (k)
+)
+SELECT id, CAST(sum(units) AS BIGINT) AS needed, CAST(sum(units - got) AS BIGINT) AS short, sum(units - got) = 0 AS ready
+FROM served GROUP BY id
+"""

@@ -66,6 +66,10 @@ CASES = [
     ("seller_channel_mix", sellers.seller_channel_mix, sellers.SELLER_CHANNEL_MIX_SQL),
     ("daily_cash_flow", sellers.daily_cash_flow, sellers.DAILY_CASH_FLOW_SQL),
     ("stock_timeline", stock.stock_timeline, stock.STOCK_TIMELINE_SQL),
+    ("sale_batch_costs", stock.sale_batch_costs, stock.SALE_BATCH_COSTS_SQL),
+    ("order_fulfilment_plan", stock.order_fulfilment_plan, stock.ORDER_FULFILMENT_PLAN_SQL),
+    ("products_bought_together", orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("renamed_product_repair", cleanup.renamed_product_repair, cleanup.RENAMED_PRODUCT_REPAIR_SQL),
     ("unpaid_balances", orders.unpaid_balances, orders.UNPAID_BALANCES_SQL),
     ("ledger_entry_lookup", changes.ledger_entry_lookup, changes.LEDGER_ENTRY_LOOKUP_SQL),
     ("seller_name_cleanup", cleanup.seller_name_cleanup, cleanup.SELLER_NAME_CLEANUP_SQL),
