@@ -69,7 +69,7 @@ class UrlRule:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The labelled table: (address, label), label 1 for unwanted sites;
-    about a thousand rows, the only ones that the classifier is fitted on.
+    under 2,000 rows, the only ones that the classifier is fitted on.
 
     Every word stands in every second address form, beside another word of
     its class.  Both classes share their forms, so that words decide."""
