@@ -1,9 +1,15 @@
-"""The per-cart state run inside the cart stream's keyed state operator.
+"""The cart state run inside the cart stream's keyed state operator.
 
-Events may arrive in any order, so the state is not the cart's contents but
-what decides them: the newest clear, each line's newest set or remove, and
-the additions after it.  Taking in an event keeps the newest of each, which
-gives the same state for every order of arrival, and for repeats.
+Events may arrive in any order, so the state is not the carts' contents but
+the events that decide them: each cart's newest clear, each line's newest set
+or remove after it, and the additions after that.  Taking in an event keeps
+the newest of each, which gives the same state for every order of arrival,
+and for repeats.
+
+A call of the operator and the rows passed to it cost far more than the work
+on a cart's few events.  So one state entry holds a group of carts, numpy
+folds them together, and each task packs its events by group before the
+shuffle.
 
 This module holds only what the Python runners need.  It is pickled by
 value with the query, so the runners never import this package; the
@@ -14,69 +20,127 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Row
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from fundbook.operators.carts import ADD, CLEAR, SET
-
-#: ``version`` grows with every change that is emitted.  Resets are sets and
-#: removes (quantity NULL); all seqs are those of the cart's events.
-CART_STATE_TYPE = T.StructType(
-    [T.StructField(name, T.LongType()) for name in ("version", "clear_seq")]
-    + [
-        T.StructField(name, T.ArrayType(T.LongType()))
-        for name in ("reset_products", "reset_seqs", "reset_quantities", "add_products", "add_seqs", "add_quantities")
-    ]
-)
-
-
-class CartLedger:
-    """The events of one cart that still matter."""
-
-    def __init__(self, stored: tuple | None):
-        self.version, self.cleared, *lists = stored or (0, None, *[[]] * 6)
-        products, seqs, quantities, add_products, add_seqs, add_quantities = lists
-        self.resets = dict(zip(products, zip(seqs, quantities)))
-        self.additions = dict(zip(zip(add_products, add_seqs), add_quantities))
-
-    def take(self, rows: Iterator[Row]) -> None:
-        """Take in reduced events (seq, product_id, op, qty) in any order."""
-        for row in rows:
-            if row.op == CLEAR:
-                self.cleared = row.seq if self.cleared is None else max(self.cleared, row.seq)
-            elif row.op == ADD:
-                self.additions[row.product_id, row.seq] = row.qty
-            elif row.product_id not in self.resets or row.seq > self.resets[row.product_id][0]:
-                self.resets[row.product_id] = (row.seq, row.qty if row.op == SET else None)
-        if self.cleared is not None:
-            self.resets = {p: reset for p, reset in self.resets.items() if reset[0] > self.cleared}
-        start = lambda product: self.resets[product][0] if product in self.resets else self.cleared
-        self.additions = {
-            (p, seq): qty for (p, seq), qty in self.additions.items() if (since := start(p)) is None or seq > since
-        }
-
-    def lines(self) -> dict[int, int]:
-        """The cart's contents: quantity per product."""
-        lines = {p: qty for p, (_, qty) in self.resets.items() if qty is not None}
-        for (product, _), qty in self.additions.items():
-            lines[product] = lines.get(product, 0) + qty
-        return lines
-
-    def stored(self) -> tuple:
-        resets, additions = self.resets.items(), self.additions.items()
-        return (
-            self.version, self.cleared,
-            [p for p, _ in resets], [seq for _, (seq, _) in resets], [qty for _, (_, qty) in resets],
-            [p for (p, _), _ in additions], [seq for (_, seq), _ in additions], [qty for _, qty in additions],
-        )
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
+
+from fundbook.operators.carts import ADD, CLEAR, REMOVE, SET
+
+#: Columns of an event, all bigint and never NULL; a clear has product 0.
+EVENT = ("cart_id", "seq", "product_id", "op", "qty")
+
+#: ``version`` grows with every change that is emitted.  ``events`` holds the
+#: columns of the events that still matter, and ``seen`` the carts and when
+#: each had its last event (only with an idle timeout), as 64-bit integers.
+CARTS_STATE = "version bigint, events binary, seen binary"
+
+#: Events that a task packs at once, and that a group takes in at once (at least).
+PACK_EVENTS, CHUNK_EVENTS = 1 << 20, 1 << 16
+
+#: What a group emits: its changed carts' lines, one list per column.
+EMITTED = "version bigint, cart_id array<bigint>, product_id array<bigint>, quantity array<bigint>"
+
+BEFORE_ALL = np.iinfo(np.int64).min
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(new)
+
+
+def _newest(seq: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per event, the highest seq of the chosen events in its run."""
+    top = np.maximum.reduceat(np.where(chosen, seq, BEFORE_ALL), starts)
+    return np.repeat(top, np.diff(np.append(starts, len(seq))))
+
+
+def live_events(events: np.ndarray) -> np.ndarray:
+    """The events (one row per column of ``EVENT``) that still matter, each
+    once, by cart, product and seq."""
+    if not events.size:
+        return events
+    cart, seq, product, _, _ = events
+    events = events[:, np.lexsort((seq, product, cart))]
+    events = events[:, _starts(*events[:3])]
+    cart, seq, product, op, _ = events
+    clear = op == CLEAR
+    cleared = _newest(seq, clear, _starts(cart))
+    reset = _newest(seq, (op == SET) | (op == REMOVE), _starts(cart, product))
+    return events[:, (seq >= cleared) & (clear | (seq >= reset))]
+
+
+def cart_lines(live: np.ndarray) -> np.ndarray:
+    """Contents of the carts (cart, product, quantity) from live events."""
+    cart, _, product, op, qty = live[:, (live[3] == ADD) | (live[3] == SET)]
+    if not len(cart):
+        return np.empty((3, 0), dtype=np.int64)
+    starts = _starts(cart, product)
+    return np.stack([cart[starts], product[starts], np.add.reduceat(qty, starts)])
+
+
+def changed_carts(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Carts with a line that only one of two contents has."""
+    both = np.hstack([before, after])
+    both = both[:, np.lexsort(both)]
+    starts = _starts(*both)
+    alone = np.diff(np.append(starts, both.shape[1])) == 1
+    return np.unique(both[0, starts[alone]])
+
+
+def pack_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows (cart_group and the columns of ``EVENT``) into one row per
+    group, with all its events as 64-bit integers."""
+
+    def packed(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        columns = np.stack([column.to_numpy() for column in pa.Table.from_batches(rows).columns])
+        columns = columns[:, np.argsort(columns[0], kind="stable")]
+        starts = _starts(columns[0])
+        events = [part.tobytes() for part in np.split(columns[1:], starts[1:], axis=1)]
+        return pa.RecordBatch.from_arrays([pa.array(columns[0, starts]), pa.array(events, pa.binary())], ["cart_group", "events"])
+
+    waiting, count = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            count += batch.num_rows
+        if count >= PACK_EVENTS:
+            yield packed(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield packed(waiting)
+
+
+def _unpacked(events: bytes, columns: int = len(EVENT)) -> np.ndarray:
+    return np.frombuffer(events, dtype=np.int64).reshape(columns, -1)
+
+
+def _take(live: np.ndarray, packs: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Live events after taking in new ones, and the carts of the new ones.
+    They are taken in when they are as many as the live ones, so that a busy
+    cart's events are not sorted again for every few new ones."""
+    waiting, count, carts = [], 0, np.empty(0, dtype=np.int64)
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        new = np.hstack(waiting)
+        return live_events(np.hstack([live, new])), np.union1d(carts, new[0])
+
+    for pack in packs:
+        waiting.append(pack)
+        count += pack.shape[1]
+        if count >= max(CHUNK_EVENTS, live.shape[1]):
+            live, carts = merged()
+            waiting, count = [], 0
+    return merged() if waiting else (live, carts)
 
 
 class CartFold(StatefulProcessor):
-    """Keeps a ledger per cart.  When the contents change, the whole cart is
-    emitted (one row per line, or one row without a product when it became
-    empty).  With an idle timeout, a processing-time timer per cart drops a
-    cart that saw no events for that long and emits it as empty.
+    """Keeps groups of carts.  When the contents of a cart change, the whole
+    cart is emitted (all its lines, or one line without a product when it
+    became empty).  With an idle timeout, a processing-time timer per group
+    drops its carts that saw no events for that long and emits them as empty.
     """
 
     def __init__(self, timeout_ms: int | None = None):
@@ -84,33 +148,42 @@ class CartFold(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.cart = handle.getValueState("cart", CART_STATE_TYPE)
+        self.carts = handle.getValueState("carts", CARTS_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        ledger = CartLedger(self.cart.get())
-        before = ledger.lines()
-        ledger.take(rows)
-        lines = ledger.lines()
-        ledger.version += lines != before
-        self.cart.update(ledger.stored())
-        if self.timeout_ms:
-            for timer in self.handle.listTimers():
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.timeout_ms)
-        if lines != before:
-            yield from _cart_rows(int(key[0]), ledger.version, lines)
+        yield from self._fold((_unpacked(row.events) for row in rows), timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        version = CartLedger(self.cart.get()).version
-        self.cart.clear()
-        yield from _cart_rows(int(key[0]), version + 1, {})
+        yield from self._fold(iter(()), timerValues)
 
     def close(self) -> None:
         pass
 
-
-def _cart_rows(cart_id: int, version: int, lines: dict[int, int]) -> Iterator[Row]:
-    if not lines:
-        yield Row(cart_id=cart_id, version=version, product_id=None, quantity=None)
-    for product_id, quantity in lines.items():
-        yield Row(cart_id=cart_id, version=version, product_id=product_id, quantity=quantity)
+    def _fold(self, packs: Iterator[np.ndarray], times: TimerValues) -> Iterator[Row]:
+        version, events, seen = self.carts.get() or (0, b"", b"")
+        live = _unpacked(events)
+        before = cart_lines(live)
+        live, carts = _take(live, packs)
+        if self.timeout_ms:
+            active = self._active(_unpacked(seen, 2), carts, times.getCurrentProcessingTimeInMs())
+            live, seen = live[:, np.isin(live[0], active[0])], active.tobytes()
+        after = cart_lines(live)
+        changed = changed_carts(before, after)
+        version += bool(len(changed))
+        self.carts.update((version, live.tobytes(), seen))
+        if len(changed):
+            carts, products, quantities = after[:, np.isin(after[0], changed)].tolist()
+            emptied = np.setdiff1d(changed, after[0]).tolist()
+            none = [None] * len(emptied)
+            yield Row(version=version, cart_id=carts + emptied, product_id=products + none, quantity=quantities + none)
+
+    def _active(self, seen: np.ndarray, carts: np.ndarray, now: int) -> np.ndarray:
+        """Carts that are not idle, with the time of their last event; sets
+        the timer for the first of them to become idle."""
+        seen = np.hstack([seen[:, ~np.isin(seen[0], carts)], np.stack([carts, np.full_like(carts, now)])])
+        seen = seen[:, seen[1] + self.timeout_ms > now]
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        if seen.size:
+            self.handle.registerTimer(int(seen[1].min()) + self.timeout_ms)
+        return seen

@@ -134,3 +134,21 @@ def test_idle_carts_expire_when_asked(spark, scratch):
         # may end the run before it, so drain once more without new data
         got = jobs.cart_state_stream(spark, src, out_dir=out, idle_timeout=idle).collect()
     assert {(r.cart_id, r.product_id): r.quantity for r in got} == {(2, 6): 5}
+
+
+def test_many_carts_share_one_state_entry(spark, scratch, monkeypatch):
+    """Groups of carts keep the carts apart, also when their events come in
+    small packs, out of order and over two runs."""
+    for module, name, value in ((jobs, "CART_GROUPS", 2), (jobs.cart_fold, "PACK_EVENTS", 50), (jobs.cart_fold, "CHUNK_EVENTS", 8)):
+        monkeypatch.setattr(module, name, value)
+    events = [(cart * 31, *rest) for cart, *rest in random_events(13, 600)]
+    expected, _ = sequential_fold(events)
+    shuffled = random.Random(6).sample(events, len(events)) + events[::30]
+    log, out = f"{scratch}/src/cart_events.parquet", f"{scratch}/out"
+    for part in (shuffled[:350], shuffled[350:]):
+        example.frame(spark, "cart_events", part).coalesce(1).write.mode("append").parquet(log)
+        query = jobs.start_cart_state_stream(jobs.stream_table(spark, f"{scratch}/src", "cart_events"), out)
+        query.awaitTermination()
+        assert len({cart for cart, *_ in events}) > 2
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 2
+    assert {(r.cart_id, r.product_id): r.quantity for r in jobs.read_cart_state(spark, out).collect()} == expected
