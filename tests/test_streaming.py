@@ -152,3 +152,12 @@ def test_many_carts_share_one_state_entry(spark, scratch, monkeypatch):
         assert len({cart for cart, *_ in events}) > 2
         assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 2
     assert {(r.cart_id, r.product_id): r.quantity for r in jobs.read_cart_state(spark, out).collect()} == expected
+
+
+def test_live_demand_counts_each_cart_of_a_group(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "CART_GROUPS", 1)
+    ts = example._ts("2026-01-05 10:00:00")
+    events = [(cart, cart, ts, "add", 5 + cart % 2, cart) for cart in range(1, 41)] + [(40, 41, ts, "clear", None, None)]
+    example.frame(spark, "cart_events", events).write.parquet(f"{scratch}/src/cart_events.parquet")
+    demand = jobs.live_cart_demand_stream(spark, f"{scratch}/src", out_dir=f"{scratch}/out").collect()
+    assert {tuple(r) for r in demand} == {(5, 19, 380), (6, 20, 400)}
