@@ -6,10 +6,10 @@ or remove after it, and the additions after that.  Taking in an event keeps
 the newest of each, which gives the same state for every order of arrival,
 and for repeats.
 
-A call of the operator and the rows passed to it cost far more than the work
-on a cart's few events.  So one state entry holds a group of carts, numpy
-folds them together, and each task packs its events by group before the
-shuffle.
+A call of the operator and the values passed to and from it cost far more than
+the work on a cart's few events.  So one state entry holds a group of carts,
+numpy folds them together, each task packs its events by group before the
+shuffle, and a group's changed carts leave it packed as well.
 
 This module holds only what the Python runners need.  It is pickled by
 value with the query, so the runners never import this package; the
@@ -38,8 +38,9 @@ CARTS_STATE = "version bigint, events binary, seen binary"
 #: Events that a task packs at once, and that a group takes in at once (at least).
 PACK_EVENTS, CHUNK_EVENTS = 1 << 20, 1 << 16
 
-#: What a group emits: its changed carts' lines, one list per column.
-EMITTED = "version bigint, cart_id array<bigint>, product_id array<bigint>, quantity array<bigint>"
+#: What a group emits: the lines of its changed carts (cart, product, quantity)
+#: and the carts that became empty, as 64-bit integers.
+EMITTED = "version bigint, lines binary, emptied binary"
 
 BEFORE_ALL = np.iinfo(np.int64).min
 
@@ -96,10 +97,10 @@ def pack_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         columns = np.stack([column.to_numpy() for column in pa.Table.from_batches(rows).columns])
-        columns = columns[:, np.argsort(columns[0], kind="stable")]
+        columns = columns.take(np.argsort(columns[0], kind="stable"), axis=1)
         starts = _starts(columns[0])
         events = [part.tobytes() for part in np.split(columns[1:], starts[1:], axis=1)]
-        return pa.RecordBatch.from_arrays([pa.array(columns[0, starts]), pa.array(events, pa.binary())], ["cart_group", "events"])
+        return pa.RecordBatch.from_arrays([pa.array(columns[0, starts], pa.int32()), pa.array(events, pa.binary())], ["cart_group", "events"])
 
     waiting, count = [], 0
     for batch in batches:
@@ -117,6 +118,22 @@ def _unpacked(events: bytes, columns: int = len(EVENT)) -> np.ndarray:
     return np.frombuffer(events, dtype=np.int64).reshape(columns, -1)
 
 
+def unpack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack what groups emit into one row per cart line, and one without a
+    product for each cart that became empty."""
+    for batch in batches:
+        for version, lines, emptied in zip(*(column.to_pylist() for column in batch.columns)):
+            carts, products, quantities = _unpacked(lines, 3)
+            none = pa.nulls(len(emptied) // 8, pa.int64())
+            columns = {
+                "cart_id": pa.array(np.append(carts, _unpacked(emptied, 1))),
+                "version": pa.array(np.full(len(carts) + len(none), version)),
+                "product_id": pa.concat_arrays([pa.array(products), none]),
+                "quantity": pa.concat_arrays([pa.array(quantities), none]),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
 def _take(live: np.ndarray, packs: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Live events after taking in new ones, and the carts of the new ones.
     They are taken in when they are as many as the live ones, so that a busy
@@ -172,10 +189,8 @@ class CartFold(StatefulProcessor):
         version += bool(len(changed))
         self.carts.update((version, live.tobytes(), seen))
         if len(changed):
-            carts, products, quantities = after[:, np.isin(after[0], changed)].tolist()
-            emptied = np.setdiff1d(changed, after[0]).tolist()
-            none = [None] * len(emptied)
-            yield Row(version=version, cart_id=carts + emptied, product_id=products + none, quantity=quantities + none)
+            lines, emptied = after[:, np.isin(after[0], changed)], np.setdiff1d(changed, after[0])
+            yield Row(version=version, lines=lines.tobytes(), emptied=emptied.tobytes())
 
     def _active(self, seen: np.ndarray, carts: np.ndarray, now: int) -> np.ndarray:
         """Carts that are not idle, with the time of their last event; sets

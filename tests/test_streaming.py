@@ -161,3 +161,15 @@ def test_live_demand_counts_each_cart_of_a_group(spark, scratch, monkeypatch):
     example.frame(spark, "cart_events", events).write.parquet(f"{scratch}/src/cart_events.parquet")
     demand = jobs.live_cart_demand_stream(spark, f"{scratch}/src", out_dir=f"{scratch}/out").collect()
     assert {tuple(r) for r in demand} == {(5, 19, 380), (6, 20, 400)}
+
+
+def test_a_backlog_of_small_files_is_taken_at_once(spark, scratch):
+    """Every micro-batch rewrites the state of the groups that it meets, so
+    their number must not grow with the number of files."""
+    events = random_events(14, 400)
+    expected, _ = sequential_fold(events)
+    example.frame(spark, "cart_events", events).repartition(40).write.parquet(f"{scratch}/src/cart_events.parquet")
+    assert len(list(Path(f"{scratch}/src/cart_events.parquet").glob("*.parquet"))) == 40
+    got = jobs.cart_state_stream(spark, f"{scratch}/src", out_dir=f"{scratch}/out").collect()
+    assert {(r.cart_id, r.product_id): r.quantity for r in got} == expected
+    assert [p.name for p in Path(f"{scratch}/out/emits").glob("batch=*")] == ["batch=0"]
