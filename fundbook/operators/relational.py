seller_lines_export: number exported rows where they are read

Symptom: the written export was read twice and sorted once more only to number rows that already lay in file order, and the shuffle that puts the lines in order carried seller and date twice.
Evidence: on 1.0 million order lines the job read 8.55 million rows and shuffled 293 MB; sampling and sorting the finished CSV took one scan and 75 MB of that.
Fix: number_rows stores rows that have a place already without moving them, and the export is read back that way; lines are put in order as plain columns and turned into text afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 700 s, shuffle 2.89 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.45 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3432 -> 3063 s, shuffle 17.14 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 23.51 -> 14.74 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 837 -> 736 s, shuffle 2.69 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.45 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -32,21 +32,26 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     plan the counting branch differently, with its own range sample).  The
     counts -- one row per partition -- give each partition its offset,
     which is broadcast back.
+
+    Rows that have a place already are stored but not moved or sorted:
+    ``_part`` numbers the pieces, and ``_row`` rises by one from row to row
+    of a piece.  Both must follow ``order``.
     """
-    ordered = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
+    ordered = df
+    if "_row" not in df.columns:
+        ordered = (
+            df.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
+        )
     ordered = materialize(ordered, "positions")
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local_index = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
+    offsets = counts.select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
     return (
         ordered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local_index + F.lit(1)).cast("bigint"))
+        .withColumn(name, (F.col("_offset") + F.col("_row") + F.lit(1)).cast("bigint"))
         .drop("_part", "_row", "_offset")
     )
 

@@ -99,8 +99,14 @@ def seller_lines_export(spark: SparkSession, tables_dir: str, run_date: str | No
     joined = lines_with_orders(
         t.order_items.select(F.col("id").alias("_lid"), "order_id", "product_name", "quantity", "subtotal"),
         t.shop_orders.select("id", "scout_name", "customer_name", "address", "status", "payment_mode", "order_date", "comments"),
-    ).withColumn("_oid", F.when(F.col("has_order"), F.col("order_id")))
-    data = joined.select(
+    )
+    header_id = F.when(F.col("has_order"), F.col("order_id"))
+    numbered = number_rows(
+        joined,
+        [name_key("scout_name").asc_nulls_first(), F.col("order_date").desc_nulls_last(), header_id.asc_nulls_first(), F.col("_lid").asc()],
+    )
+    rows = numbered.select(
+        "position",
         _text("scout_name").alias("scout"),
         _text("customer_name").alias("customer"),
         _text("address").alias("address"),
@@ -111,16 +117,7 @@ def seller_lines_export(spark: SparkSession, tables_dir: str, run_date: str | No
         _text("payment_mode").alias("payment_mode"),
         local_text("order_date").alias("order_date"),
         _text("comments").alias("comments"),
-        name_key("scout_name").alias("_seller"),
-        F.col("order_date").alias("_date"),
-        "_oid",
-        "_lid",
-    )
-    numbered = number_rows(
-        data,
-        [F.col("_seller").asc_nulls_first(), F.col("_date").desc_nulls_last(), F.col("_oid").asc_nulls_first(), F.col("_lid").asc()],
     )
-    rows = numbered.select("position", *SELLER_LINES_COLUMNS)
     return _export(rows, SELLER_LINES_HEADER, SELLER_LINES_COLUMNS, out_dir or run_dir(spark, "exports"), "scout_sales", run_date)
 
 

@@ -78,7 +78,7 @@ def read_ordered_csv(spark: SparkSession, path: str, columns: Sequence[str], pos
 
     Multi-line CSV files are not split, so every part is read by one task
     in file order; the part number and the row's order inside its part give
-    the file order.
+    the file order, and the rows are numbered where they are read.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     reader = spark.read.schema(schema)
@@ -88,10 +88,10 @@ def read_ordered_csv(spark: SparkSession, path: str, columns: Sequence[str], pos
     # so empty fields read back as ''.
     raw = reader.csv(path).select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
-        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int").alias("_part_no"),
-        F.monotonically_increasing_id().alias("_in_file"),
+        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int").alias("_part"),
+        F.monotonically_increasing_id().alias("_row"),
     )
-    numbered = number_rows(raw, [F.col("_part_no").asc(), F.col("_in_file").asc()], "_file_row")
+    numbered = number_rows(raw, [F.col("_part").asc(), F.col("_row").asc()], "_file_row")
     return numbered.filter(F.col("_file_row") > 1).select(
         (F.col("_file_row") - 1).cast("bigint").alias(position), *columns
     )

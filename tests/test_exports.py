@@ -8,6 +8,7 @@ import glob
 import io
 from decimal import Decimal as D
 
+from fundbook.operators import relational
 from fundbook.plans import exports
 from tests import example
 
@@ -52,3 +53,27 @@ def test_seller_lines_order(spark, example_dir, scratch):
         ("Ana", "Cocoa Bar", "2", "10.00"),
     ]
     assert len(out) == 10
+
+
+def test_seller_lines_with_missing_and_repeated_values(spark, scratch):
+    order = lambda i, seller, day: (i, "Kim", None, seller, None, None, day and example._ts(day), "Cancelled", None, "")
+    early, late = "2026-04-16 05:30:00", "2026-04-17 05:30:00"
+    orders = [order(1, "Zoé", early), order(2, "zoe", late), order(3, "Ana", None), order(4, "Ana", early), order(5, None, early), order(4, "Ana", early)]
+    lines = [(i, o, name, None, None, D("1.00")) for i, o, name in [(1, 1, "a"), (2, 2, None), (3, 3, "c"), (4, 4, "d"), (5, 5, "e"), (6, 99, "f"), (7, None, "g"), (8, 2, "h")]]
+    example.write_tables(spark, scratch, {"shop_orders": orders, "order_items": lines})
+    out = exports.seller_lines_export(spark, scratch, run_date="2026-04-20", out_dir=f"{scratch}/out").orderBy("position").collect()
+    assert [(r.position, r.scout, r.product, r.order_date[:6]) for r in out] == [
+        (1, "", "e", "Apr 15"), (2, "", "f", ""), (3, "", "g", ""), (4, "Ana", "d", "Apr 15"), (5, "Ana", "d", "Apr 15"),
+        (6, "Ana", "c", ""), (7, "zoe", "", "Apr 16"), (8, "zoe", "h", "Apr 16"), (9, "Zoé", "a", "Apr 15"),
+    ]
+
+
+def test_export_rows_are_numbered_where_they_are_read(spark, example_dir, scratch, monkeypatch, capsys):
+    """Reading an export back neither moves nor sorts its rows."""
+    stored, store = [], relational.materialize
+    monkeypatch.setattr(relational, "materialize", lambda df, label: stored.append(df) or store(df, label))
+    exports.seller_lines_export(spark, example_dir, run_date="2026-06-30", out_dir=scratch)
+    capsys.readouterr()
+    stored[-1].explain()
+    plan = capsys.readouterr().out
+    assert "csv" in plan and "Exchange" not in plan and "Sort" not in plan
