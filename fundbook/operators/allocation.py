sale_batch_costs: one boundary per sale, running sums without a join

Symptom: the job moved every online sale through nine shuffles, three of them with two rows per sale, and wrote 189 MB of shuffle for 0.02 GB of input.
Evidence: on 1.0 million order lines, joining each row to its group's earlier totals moved all rows once more per running sum, because the join's null-safe key differs from the window's; order lines also moved to meet a name table of 239 rows.
Fix: running_sum_within hands the earlier totals on as a first row of each piece instead of a join; a sale's cost is the difference between its end and the end before it, so one row per sale is enough; the name table is stored first, so Spark knows its size and broadcasts it only below its usual limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 615 -> 442 s, shuffle 1.84 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.43 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2298 -> 1401 s, shuffle 11.05 -> 6.43 GB, spill 2.04 -> 1.25 GB, read 3.40 -> 2.59 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1107 -> 1443 MB; with hot keys, at 1 GB of input CPU 630 -> 437 s, shuffle 1.83 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.44 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -18,6 +18,7 @@ from fundbook.functions.money import money_or_zero, sum_units, zero_if_null
 from fundbook.operators.relational import running_sum_within
 from fundbook.operators.sellers import active_orders
 from fundbook.sources.schemas import MONEY_SUM
+from fundbook.sources.storage import materialize
 
 
 def stock_names(purchases: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -64,6 +65,8 @@ def _sales(
     matches = _catalog_matches(items, products)
     stock = stock_names(purchases, matches.select("spelling"))
     per_name = matches.join(stock, "spelling").groupBy("line_name", "stock_name").agg(F.sum("n_rows").alias("n_rows"))
+    # Once stored its size is known, and lines are only moved to meet it if it is large.
+    per_name = materialize(per_name, "sold_names")
     lines = items.filter("quantity > 0").join(heads, F.col("order_id") == F.col("_oid"))
     online = lines.join(per_name, F.col("product_name") == F.col("line_name")).select(
         F.lit("online").alias("source"), F.col("id").alias("sale_id"), "day",
@@ -85,19 +88,14 @@ def sale_batch_costs(
     The cost of a product's first x units is a line that bends where a
     purchase begins or ends.  Each purchase adds its price to the slope at
     its first unit and takes it back after its last; running sums of those
-    changes give the cost at both ends of every sale.
+    changes give the cost up to the end of every sale.  A sale begins where
+    the one before it ends, so its own cost is the difference of the two.
     """
     sales = _sales(purchases, shift_sales, items, orders, products)
-    placed = running_sum_within(
-        sales, ["stock_name"], ["day", "source", "sale_id"], {"last": F.col("units")}, keep_place=True
-    ).withColumnRenamed("_row", "_sale")
+    placed = running_sum_within(sales, ["stock_name"], ["day", "source", "sale_id"], {"last": F.col("units"), "nth": F.lit(1)})
     wide = lambda c: F.col(c).cast("decimal(18,0)")
     ends = placed.select(
-        "stock_name", "source", "sale_id", "units", "_sale",
-        F.inline(F.array(
-            F.struct((F.col("last") - F.col("units")).alias("at"), F.lit(-1).alias("side")),
-            F.struct(F.col("last").alias("at"), F.lit(1).alias("side")),
-        )),
+        "stock_name", (F.col("source") == "online").alias("online"), "sale_id", "units", "nth", F.col("last").alias("at")
     )
     bends = _supply(purchases).select(
         "stock_name", "price",
@@ -115,13 +113,23 @@ def sale_batch_costs(
             "_price": money_or_zero("price").cast(MONEY_SUM),
             "_price_at": money_or_zero(F.col("price") * wide("at")).cast("decimal(38,2)"),
         },
-    ).filter(F.col("side").isNotNull())
+    ).filter(F.col("nth").isNotNull())
     cost = wide("at") * F.col("_price").cast("decimal(18,2)") - F.col("_price_at")
     supplied = F.col("at") * F.col("_open") - F.col("_open_at")
+    # A sale's end counts for the sale itself (side 1) and against the next (side -1).
+    sides = line.withColumns({"cost": cost, "got": supplied, "side": F.explode(F.array(F.lit(1), F.lit(-1)))})
+    of_sale = lambda c: F.max(F.when(F.col("side") == 1, F.col(c))).alias(c)
     return (
-        line.groupBy("_sale", "source", "sale_id", F.col("stock_name").alias("product_name"), "units")
-        .agg(F.sum(F.col("side") * cost).cast(MONEY_SUM).alias("cost"), F.sum(F.col("side") * supplied).alias("_got"))
-        .select("source", "sale_id", "product_name", "units", "cost", (F.col("units") - F.col("_got")).alias("uncosted_units"))
+        sides.groupBy("stock_name", F.when(F.col("side") == 1, F.col("nth")).otherwise(F.col("nth") + 1).alias("nth"))
+        .agg(
+            of_sale("online"), of_sale("sale_id"), of_sale("units"),
+            F.sum(F.col("side") * F.col("cost")).cast(MONEY_SUM).alias("cost"), F.sum(F.col("side") * F.col("got")).alias("_got"),
+        )
+        .filter(F.col("units").isNotNull())  # no sale follows the last one
+        .select(
+            F.when(F.col("online"), F.lit("online")).otherwise(F.lit("booth")).alias("source"), "sale_id",
+            F.col("stock_name").alias("product_name"), "units", "cost", (F.col("units") - F.col("_got")).alias("uncosted_units"),
+        )
     )
 
 

@@ -161,39 +161,29 @@ def running_sum_within(
 
     A window partitioned by the keys would run each group in one task.
     Here rows are range-partitioned on (keys, order) across all tasks, so a
-    large group is cut into consecutive pieces.  Each piece is summed
-    locally, and each piece adds the totals of the same group's earlier
-    pieces.  That carry comes from a small table with one row per piece.
+    large group is cut into consecutive pieces.  Each piece starts from the
+    totals of the same group's earlier pieces: they come as a row of their
+    own before its first one, so no row has to be joined to them.
 
     With ``keep_place`` the result keeps each row's place (``_part`` and
     ``_row``).  Rows that have one are not sorted and stored again: their
     places must follow ``keys`` and ``order`` already.
     """
     sort = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(o).asc() for o in order]]
-    values = {f"_v_{name}": expr for name, expr in sums.items()}
-    placed = df.withColumns(values)
+    placed = df
     if "_row" not in df.columns:
         placed = materialize(
-            placed.repartitionByRange(*sort)
+            df.repartitionByRange(*sort)
             .sortWithinPartitions(*sort)
             .withColumn("_part", F.spark_partition_id())
             .withColumn("_row", F.monotonically_increasing_id()),
             "running",
         )
-    piece = Window.partitionBy("_part", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    local = placed.withColumns({f"_l_{name}": F.sum(f"_v_{name}").over(piece) for name in sums})
-    totals = placed.groupBy("_part", *keys).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
+    placed = placed.withColumns({f"_v_{name}": expr for name, expr in sums.items()})
+    totals = placed.groupBy("_part", *keys).agg(*[F.sum(f"_v_{name}").alias(f"_v_{name}") for name in sums])
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        F.col("_part").alias("_cp"),
-        *[F.col(k).alias(f"_ck_{k}") for k in keys],
-        *[F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_c_{name}") for name in sums],
-    )
-    cond = local["_part"] == carry["_cp"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(carry[f"_ck_{k}"])
-    joined = local.join(carry, cond, "inner")
-    out = joined.withColumns({name: F.col(f"_l_{name}") + F.col(f"_c_{name}") for name in sums})
-    helper = [*([] if keep_place else ["_part", "_row"]), "_cp", *[f"_ck_{k}" for k in keys]]
-    helper += [f"_{p}_{name}" for name in sums for p in ("v", "l", "c")]
-    return out.drop(*helper)
+    carry = totals.select("_part", *keys, *[F.coalesce(F.sum(f"_v_{name}").over(earlier), F.lit(0)).alias(f"_v_{name}") for name in sums])
+    # A carried row has no place in its piece, which puts it first.
+    piece = Window.partitionBy("_part", *keys).orderBy(F.col("_row").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.unionByName(carry, allowMissingColumns=True).withColumns({name: F.sum(f"_v_{name}").over(piece) for name in sums})
+    return summed.filter(F.col("_row").isNotNull()).drop(*([] if keep_place else ["_part", "_row"]), *[f"_v_{name}" for name in sums])

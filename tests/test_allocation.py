@@ -90,3 +90,22 @@ def test_empty_tables(spark):
     none = [df.limit(0) for df in shop(spark)]
     assert allocation.sale_batch_costs(*none).count() == allocation.order_fulfilment_plan(*none).count() == 0
     assert baskets.products_bought_together(none[2], none[3]).count() == cleanup.renamed_products(none[2], none[4]).count() == 0
+
+
+def test_costs_of_repeated_and_undated_sales(spark):
+    """Rows that come twice are two sales; each begins where the one before it ends."""
+    bought = lambda i, product, price, qty: dict(row_id=i, product_name=product, unit_purchase_price=price, qty_purchased=qty)
+    purchases = table(
+        spark, "purchases", bought(1, "Jerky", D("1.00"), 3), bought(2, "jerky", None, 2), bought(3, "JERKY", D("4.00"), 4),
+        bought(4, None, D("9.00"), 9), bought(5, "Mix", D("2.00"), None),
+    )
+    sold = lambda i, product, qty, day=dt.date(2026, 6, 6): dict(row_id=i, shift_date=day, product_name=product, qty_sold=qty)
+    shift_sales = table(
+        spark, "shift_sales", sold(1, "Jerky", 2), sold(1, "Jerky", 2), sold(2, "Jérky", 2, None), sold(3, "Jerky", 5),
+        sold(4, "Mix", 1), sold(5, None, 1), sold(6, "Jerky", None),
+    )
+    rows = allocation.sale_batch_costs(purchases, shift_sales, *[table(spark, t) for t in ("order_items", "shop_orders", "products")]).collect()
+    assert sorted((r.sale_id, r.product_name, r.units, r.cost, r.uncosted_units) for r in rows) == [
+        (1, "JERKY", 2, D("1.00"), 0), (1, "JERKY", 2, D("4.00"), 0), (2, "JERKY", 2, D("2.00"), 0), (3, "JERKY", 5, D("12.00"), 2),
+        (4, "Mix", 1, D("0.00"), 1),
+    ]

@@ -91,3 +91,13 @@ def test_running_sum_within_spans_partitions(spark):
     assert (got[("cold", 1)], got[("cold", 2)]) == (7, 12)
     assert (got[(None, 1)], got[(None, 2)]) == (3, 7)
     assert len(out) == len(rows)
+
+
+def test_running_sum_within_joins_nothing(spark, capsys):
+    """A group's earlier totals reach its rows without moving the rows once more."""
+    df = spark.createDataFrame([("a", 2, 5), ("a", 1, 7), (None, 1, 3)], "k string, s int, v int")
+    summed = relational.running_sum_within(df, ["k"], ["s"], {"run": F.col("v")})
+    capsys.readouterr()
+    summed.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted((r.k or "", r.s, r.v, r.run) for r in summed.collect()) == [("", 1, 3, 3), ("a", 1, 7, 7), ("a", 2, 5, 12)]
